@@ -95,7 +95,12 @@ def report_parties(
     ``report_amount`` and its ids are all the evidence) and each counterparty
     with its own sum and ids. Id lists are ascending with repeats kept.
     """
-    groups = triggered_groups(evidence_rows(movements, owners, exemptions, rules), rules)
+    return parties_from_evidence(evidence_rows(movements, owners, exemptions, rules), rules)
+
+
+def parties_from_evidence(evidence: DataFrame, rules: ReportRules = ReportRules()) -> DataFrame:
+    """Report party rows from evidence rows (see ``evidence_rows``)."""
+    groups = triggered_groups(evidence, rules)
     # The groups are already clustered by trigger key, so this aggregate needs
     # no further shuffle; each trigger then expands into its party rows.
     per_trigger = groups.groupBy(*TOTAL_KEY, "report_amount").agg(
