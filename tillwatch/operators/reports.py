@@ -79,7 +79,9 @@ def triggered_groups(evidence: DataFrame, rules: ReportRules = ReportRules()) ->
     )
     counted = F.when(F.col("kind") != COUNTERPARTY_ONLY, F.col("amount"))
     total = F.sum(counted).over(Window.partitionBy(*TOTAL_KEY))
-    return groups.withColumn("report_amount", total).filter(F.col("report_amount") > F.lit(rules.threshold))
+    return groups.withColumn("report_amount", total.cast(model.TOTAL)).filter(
+        F.col("report_amount") > F.lit(rules.threshold)
+    )
 
 
 def _with_report_id(df: DataFrame) -> DataFrame:

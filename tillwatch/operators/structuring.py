@@ -41,7 +41,7 @@ def structuring_alerts(daily: DataFrame, rules: StructuringRules = StructuringRu
     )
     per_account = near.groupBy("account_id").agg(
         F.count(F.lit(1)).alias("suspicious_days_count"),
-        F.sum("daily_amount").alias("total_structured_amount"),
+        F.sum("daily_amount").cast(model.TOTAL).alias("total_structured_amount"),
         F.array_sort(F.collect_list("date")).alias("suspicious_dates"),
     )
     return per_account.filter(F.col("suspicious_days_count") >= rules.min_days)
@@ -77,7 +77,7 @@ def structuring_suspects(alerts: DataFrame, owners: DataFrame) -> DataFrame:
     owned = alerts.select("account_id", "total_structured_amount").join(pairs, "account_id")
     return owned.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("alerted_accounts"),
-        F.sum("total_structured_amount").alias("total_structured_amount"),
+        F.sum("total_structured_amount").cast(model.TOTAL).alias("total_structured_amount"),
     )
 
 
@@ -92,8 +92,8 @@ def rolling_deposits(daily: DataFrame, short_days: int = 3, long_days: int = 7)
         "account_id",
         "date",
         "daily_amount",
-        F.sum("daily_amount").over(_trailing(short_days)).alias(f"sum_{short_days}d"),
-        F.sum("daily_amount").over(_trailing(long_days)).alias(f"sum_{long_days}d"),
+        F.sum("daily_amount").over(_trailing(short_days)).cast(model.TOTAL).alias(f"sum_{short_days}d"),
+        F.sum("daily_amount").over(_trailing(long_days)).cast(model.TOTAL).alias(f"sum_{long_days}d"),
     )
 
 
@@ -123,7 +123,7 @@ def cluster_alerts(daily: DataFrame, rules: StructuringRules = StructuringRules(
     windows = daily.filter(F.col("account_id").isNotNull()).select(
         "account_id",
         F.col("date").alias("window_end"),
-        F.sum("daily_amount").over(w).alias("window_total"),
+        F.sum("daily_amount").over(w).cast(model.TOTAL).alias("window_total"),
         F.count(F.lit(1)).over(w).alias("deposit_days"),
         F.max("daily_amount").over(w).alias("largest_day"),
         F.collect_list("date").over(w).alias("window_dates"),
