@@ -190,13 +190,17 @@ def validate_parties(rows: DataFrame, strict: bool = False) -> DataFrame:
     """Sets ``status``: ``ACTION_REQUIRED`` when a TIN or address is missing.
 
     By default the check is per row and only null is missing. ``strict``
-    treats blank text as missing and flags every row of an incomplete report.
+    treats blank text as missing and flags every row of an incomplete report;
+    the per-report flag is a partial aggregate joined back, so a report with
+    very many parties never has to be sorted within one task.
     """
     missing = is_missing(F.col("tin"), strict) | is_missing(F.col("address"), strict)
     if strict:
-        missing = F.max(missing.cast("int")).over(Window.partitionBy("report_id")) == 1
+        incomplete = rows.groupBy("report_id").agg(F.max(missing.cast("int")).alias("_incomplete"))
+        rows = rows.join(incomplete, "report_id")
+        missing = F.col("_incomplete") == 1
     status = F.when(missing, F.lit(model.ACTION_REQUIRED)).otherwise(F.lit(model.PENDING_REVIEW))
-    return rows.withColumn("status", status)
+    return rows.withColumn("status", status).drop("_incomplete")
 
 
 def cash_reports(

@@ -48,6 +48,20 @@ def typed_transactions(raw: DataFrame) -> DataFrame:
     )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spreads a scan that splits into fewer partitions than the session has cores.
+
+    A feed delivered as a few large files with one row group each would
+    otherwise be parsed, joined and pre-aggregated by a few tasks. Large feeds
+    split into many more partitions than cores and pass through unchanged.
+    Filters and column pruning still reach the scan below the repartition.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def feed_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
@@ -69,7 +83,7 @@ class Feeds:
 
     @property
     def raw_transactions(self) -> DataFrame:
-        return self.table("transactions")
+        return spread(self.table("transactions"))
 
     @property
     def transactions(self) -> DataFrame:
