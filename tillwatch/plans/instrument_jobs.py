@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.operators import instruments
@@ -9,13 +11,16 @@ from tillwatch.plans import context
 from tillwatch.sources.ingest import write_table
 from tillwatch.sources.storage import run_folder
 
+LOG = logging.getLogger("tillwatch")
+
 
 def instrument_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The instrument log job: qualifying purchases with the purchaser's identity; written in full."""
     f = context.feeds(spark, data_dir)
     log = instruments.instrument_log(instruments.instrument_purchases(f.transactions), context.directory(f))
     path = f"{run_folder(spark, 'instrument_log')}/instrument_log"
-    write_table(log, path)
+    rows = write_table(log, path)
+    LOG.info("instrument log: %d rows written to %s", rows, path)
     return spark.read.parquet(path)
 
 
