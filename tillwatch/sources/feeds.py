@@ -48,7 +48,7 @@ def typed_transactions(raw: DataFrame) -> DataFrame:
     )
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, key: str) -> DataFrame:
     """Spreads a scan that splits into fewer partitions than the session has cores.
 
     A feed delivered as a few large files with one row group each would
@@ -58,7 +58,9 @@ def spread(df: DataFrame) -> DataFrame:
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        # Hashing the row id spreads evenly and, unlike round-robin, needs no
+        # local sort to give the same split when a lost task is re-run.
+        return df.repartition(cores, key)
     return df
 
 
@@ -83,7 +85,7 @@ class Feeds:
 
     @property
     def raw_transactions(self) -> DataFrame:
-        return spread(self.table("transactions"))
+        return spread(self.table("transactions"), "transaction_id")
 
     @property
     def transactions(self) -> DataFrame:

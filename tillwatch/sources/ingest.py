@@ -11,6 +11,8 @@ the same table again.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -81,9 +83,15 @@ def ingest_feed(raw: DataFrame, name: str, path: str) -> int:
 
 
 def ingest_all(spark: SparkSession, feeds: dict[str, DataFrame], root: str) -> DataFrame:
-    """Loads every feed into ``root/<name>``; returns ``table_name, rows_written``."""
-    rows = [(name, ingest_feed(feeds[name], name, f"{root}/{name}")) for name in model.INGESTED_FEEDS if name in feeds]
-    return spark.createDataFrame(rows, "table_name string, rows_written bigint")
+    """Loads every feed into ``root/<name>``; returns ``table_name, rows_written``.
+
+    The feeds are independent, so their write jobs are submitted together and
+    share the cluster instead of queueing behind the largest one.
+    """
+    names = [name for name in model.INGESTED_FEEDS if name in feeds]
+    with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
+        written = list(pool.map(lambda name: ingest_feed(feeds[name], name, f"{root}/{name}"), names))
+    return spark.createDataFrame(list(zip(names, written)), "table_name string, rows_written bigint")
 
 
 # Datasets ``load_dataset`` resolves: name -> (path under the root, schema).
