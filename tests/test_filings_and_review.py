@@ -203,3 +203,17 @@ def test_report_stats_round_trip_through_json(spark):
     assert stats.total_forms == 4
     assert (stats.total_with_ctrs, stats.cash_in_ctrs, stats.cash_out_ctrs) == (3, 2, 1)
     assert stats.total_without_ctrs == stats.total_processed - stats.total_with_ctrs
+
+
+def test_forms_by_ids_and_listing(spark):
+    from tillwatch.operators import forms
+
+    folder = _feeds_with_names(spark)
+    reports = report_jobs.cash_reports(spark, folder)
+    ids = sorted({r.report_id for r in reports.collect()})
+    wanted = spark.createDataFrame([(ids[0],), (ids[0],), ("0" * 64,)], "report_id string")
+    picked = forms.forms_by_ids(reports, wanted).collect()
+    assert [f.report_id for f in picked] == [ids[0]]
+    assert picked[0].entities[0].ctr_role.startswith("Primary")
+    listed = [f.report_id for f in forms.list_forms(forms.assemble_forms(reports), 2).collect()]
+    assert listed == ids[:2]

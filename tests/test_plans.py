@@ -86,3 +86,13 @@ def test_report_job_writes_reports_and_statistics(spark, data_root):
     assert spark.read.parquet(reports_path).count() > 0
     stats = spark.read.json(stats_path).collect()
     assert len(stats) == 1
+
+
+def test_load_dataset_reads_a_daily_partition(spark, data_root):
+    from tillwatch.plans import cash_jobs
+
+    totals = cash_jobs.daily_cash_totals(spark, os.path.join(data_root, "sf0.001"))
+    root = totals.inputFiles()[0].split("/daily_totals/")[0]
+    got = ingest.load_dataset(spark, root, "conductor_cash_out")
+    want = totals.filter("basis = 'Conductor' AND direction = 'Cash-Out'").select("party_id", "date", "total_amount")
+    assert rows_of_spark(got) == rows_of_spark(want)

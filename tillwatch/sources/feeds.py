@@ -28,6 +28,11 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
     return reader.format(fmt).load(path)
 
 
+def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A headed CSV feed with a declared schema; unparsable cells become null."""
+    return read_table(spark, path, schema, fmt="csv")
+
+
 def typed_transactions(raw: DataFrame) -> DataFrame:
     """The canonical typing of the transaction feed.
 

@@ -15,6 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from tillwatch import model
@@ -94,32 +95,52 @@ def ingest_all(spark: SparkSession, feeds: dict[str, DataFrame], root: str) -> D
     return spark.createDataFrame(list(zip(names, written)), "table_name string, rows_written bigint")
 
 
-# Datasets ``load_dataset`` resolves: name -> (path under the root, schema).
+DAILY_TOTALS = T.StructType(
+    [
+        T.StructField("party_id", T.StringType()),
+        T.StructField("date", T.DateType()),
+        T.StructField("total_amount", model.TOTAL),
+        T.StructField("basis", T.StringType()),
+        T.StructField("direction", T.StringType()),
+    ]
+)
+
+# Datasets ``load_dataset`` resolves: name -> (folder under the root, schema, filter).
+# The four daily tables are partitions of the one daily-totals table.
 DATASETS = {
-    "transactions": ("transactions", model.TRANSACTIONS),
-    "customers": ("customers", model.PROFILES),
-    "non_customers": ("non_customers", model.PROFILES),
-    "accounts": ("accounts", model.ACCOUNTS),
-    "account_owners": ("account_owners", model.ACCOUNT_OWNERS),
-    "exemptions": ("exemptions", model.EXEMPTIONS),
-    "locations": ("locations", model.LOCATIONS),
+    "transactions": ("transactions", model.TRANSACTIONS, None),
+    "customers": ("customers", model.PROFILES, None),
+    "non_customers": ("non_customers", model.PROFILES, None),
+    "accounts": ("accounts", model.ACCOUNTS, None),
+    "account_owners": ("account_owners", model.ACCOUNT_OWNERS, None),
+    "exemptions": ("exemptions", model.EXEMPTIONS, None),
+    "locations": ("locations", model.LOCATIONS, None),
+    "beneficiary_cash_in": ("daily_totals", DAILY_TOTALS, (model.BENEFICIARY, model.CASH_IN)),
+    "beneficiary_cash_out": ("daily_totals", DAILY_TOTALS, (model.BENEFICIARY, model.CASH_OUT)),
+    "conductor_cash_in": ("daily_totals", DAILY_TOTALS, (model.CONDUCTOR, model.CASH_IN)),
+    "conductor_cash_out": ("daily_totals", DAILY_TOTALS, (model.CONDUCTOR, model.CASH_OUT)),
 }
 
 
 def load_dataset(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A canonical table by name, with its declared types.
+    """A canonical or aggregated table by name, with its declared types.
 
     An unknown name is an error; a known table not yet built is empty, with its
-    declared columns.
+    declared columns. A daily table reads only its own partition.
     """
     if name not in DATASETS:
         raise KeyError(f"unknown dataset: {name}")
-    folder, schema = DATASETS[name]
+    folder, schema, part = DATASETS[name]
+    columns = [f.name for f in schema.fields]
+    if part is not None:
+        columns = ["party_id", "date", "total_amount"]
     try:
         df = read_table(spark, f"{root}/{folder}", schema)
     except AnalysisException:
-        return empty_frame(spark, schema)
-    return df.select(*[f.name for f in schema.fields])
+        return empty_frame(spark, schema).select(*columns)
+    if part is not None:
+        df = df.filter((F.col("basis") == part[0]) & (F.col("direction") == part[1]))
+    return df.select(*columns)
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
