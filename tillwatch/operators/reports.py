@@ -232,37 +232,28 @@ def report_stats(parties: DataFrame, exemptions: DataFrame, directory: DataFrame
     """Summary statistics of the report job as one row.
 
     Counted over the party rows left after exemptions and before identity
-    matching; a null party counts as one value. One pass: the directory rows
-    and the party rows are stacked and aggregated together.
+    matching; a null party counts as one value. The directory is only counted,
+    as a scalar subquery, so its rows never enter the distinct-count shuffle.
     """
-    kept = drop_exempt(parties, exemptions).select(
-        "report_id", F.struct("customer_id").alias("party"), "direction", F.lit(False).alias("is_profile")
-    )
-    profiles = directory.select(
-        F.lit(None).cast("string").alias("report_id"),
-        F.lit(None).cast("struct<customer_id:string>").alias("party"),
-        F.lit(None).cast("string").alias("direction"),
-        F.lit(True).alias("is_profile"),
-    )
-    stacked = kept.unionByName(profiles)
+    kept = drop_exempt(parties, exemptions).select("report_id", F.struct("customer_id").alias("party"), "direction")
     if approximate:
         def distinct(c):
             return F.approx_count_distinct(c, 0.01)
     else:
         def distinct(c):
             return F.count_distinct(c)
-    stats = stacked.agg(
-        F.sum(F.col("is_profile").cast("long")).alias("total_processed"),
+    processed = directory.select(F.count(F.lit(1))).scalar()
+    stats = kept.agg(
         distinct(F.col("report_id")).alias("total_forms"),
         distinct(F.col("party")).alias("total_with_ctrs"),
         distinct(F.when(F.col("direction") == model.CASH_IN, F.col("party"))).alias("cash_in_ctrs"),
         distinct(F.when(F.col("direction") == model.CASH_OUT, F.col("party"))).alias("cash_out_ctrs"),
     )
     return stats.select(
-        F.coalesce(F.col("total_processed"), F.lit(0)).cast("long").alias("total_processed"),
+        processed.cast("long").alias("total_processed"),
         F.col("total_forms").cast("long").alias("total_forms"),
         F.col("total_with_ctrs").cast("long").alias("total_with_ctrs"),
-        (F.coalesce(F.col("total_processed"), F.lit(0)) - F.col("total_with_ctrs")).cast("long").alias("total_without_ctrs"),
+        (processed - F.col("total_with_ctrs")).cast("long").alias("total_without_ctrs"),
         F.col("cash_in_ctrs").cast("long").alias("cash_in_ctrs"),
         F.col("cash_out_ctrs").cast("long").alias("cash_out_ctrs"),
     )
