@@ -37,9 +37,9 @@ def preview_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def paginate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page 3 (of 50 rows) of the typed transaction feed in id order."""
     f = context.feeds(spark, data_dir)
-    raw = f.raw_transactions
-    # Order by the raw text; show the typed values.
-    both = _with_typed(f.raw_transactions)
+    # A top-k with offset needs no spreading; order by the raw text, show the typed values.
+    raw = f.table("transactions")
+    both = _with_typed(raw)
     columns = [f.name for f in model.TRANSACTIONS.fields]
     return browse.paginate(both, [f"raw_{c}" for c in raw.columns], page=3, size=50, keep=columns)
 
