@@ -98,3 +98,41 @@ firsts AS (
 SELECT report_id, rows_missing FROM firsts WHERE status = 'PENDING_REVIEW' AND rows_missing > 0"""
 
 SORT_REPORTS_SQL = CASH_REPORTS_SQL
+
+_ONCE_PARTIES = """once AS (
+  SELECT * FROM movements m WHERE EXISTS (SELECT 1 FROM account_owners o WHERE o.account_id = m.account_id)),
+triggers AS (
+  SELECT sha256(basis || ':' || direction || ':' || strftime(date, '%Y-%m-%d') || ':' || party_id) AS report_id,
+    basis, party_id, date, direction, total_amount AS report_amount
+  FROM (
+    SELECT 'Beneficiary' AS basis, beneficiary_id AS party_id, date, direction, SUM(amount) AS total_amount
+    FROM attributed GROUP BY beneficiary_id, date, direction
+    UNION ALL
+    SELECT 'Conductor', conductor_id, date, direction, SUM(amount) FROM once GROUP BY conductor_id, date, direction)
+  WHERE party_id IS NOT NULL AND total_amount > 10000.00),
+parties AS (
+  SELECT t.report_id, t.party_id AS customer_id, 'Primary Beneficiary' AS ctr_role, t.date, t.direction,
+    t.report_amount, t.report_amount AS entity_amount, list_sort(list(a.transaction_id)) AS transaction_ids
+  FROM triggers t JOIN attributed a
+    ON t.basis = 'Beneficiary' AND a.beneficiary_id = t.party_id AND a.date = t.date AND a.direction = t.direction
+  GROUP BY t.report_id, t.party_id, t.date, t.direction, t.report_amount
+  UNION ALL
+  SELECT t.report_id, a.conductor_id, 'Secondary Conductor', t.date, t.direction, t.report_amount,
+    SUM(a.amount), list_sort(list(a.transaction_id))
+  FROM triggers t JOIN attributed a
+    ON t.basis = 'Beneficiary' AND a.beneficiary_id = t.party_id AND a.date = t.date AND a.direction = t.direction
+  GROUP BY t.report_id, a.conductor_id, t.date, t.direction, t.report_amount
+  UNION ALL
+  SELECT t.report_id, t.party_id, 'Primary Conductor', t.date, t.direction, t.report_amount, t.report_amount,
+    list_sort(list(m.transaction_id))
+  FROM triggers t JOIN once m
+    ON t.basis = 'Conductor' AND m.conductor_id = t.party_id AND m.date = t.date AND m.direction = t.direction
+  GROUP BY t.report_id, t.party_id, t.date, t.direction, t.report_amount
+  UNION ALL
+  SELECT t.report_id, a.beneficiary_id, 'Secondary Beneficiary', t.date, t.direction, t.report_amount,
+    SUM(a.amount), list_sort(list(a.transaction_id))
+  FROM triggers t JOIN attributed a
+    ON t.basis = 'Conductor' AND a.conductor_id = t.party_id AND a.date = t.date AND a.direction = t.direction
+  GROUP BY t.report_id, a.beneficiary_id, t.date, t.direction, t.report_amount)"""
+
+CASH_REPORTS_CONDUCTOR_ONCE_SQL = "WITH " + ctes(ATTRIBUTED, _ONCE_PARTIES, DIRECTORY_CTE, REPORTS_CTE) + " SELECT * FROM reports"
