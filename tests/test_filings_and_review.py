@@ -217,3 +217,16 @@ def test_forms_by_ids_and_listing(spark):
     assert picked[0].entities[0].ctr_role.startswith("Primary")
     listed = [f.report_id for f in forms.list_forms(forms.assemble_forms(reports), 2).collect()]
     assert listed == ids[:2]
+
+
+def test_listing_and_decided_forms_jobs(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    reports = report_jobs.cash_reports(spark, folder)
+    ids = sorted({r.report_id for r in reports.select("report_id").collect()})
+    listed = review_jobs.list_forms(spark, folder).collect()
+    assert [f.report_id for f in listed] == ids[:100]
+    decided_ids = {r.report_id for r in spark.read.parquet(os.path.join(folder, "report_decisions.parquet")).collect()}
+    decided = review_jobs.decided_forms(spark, folder).collect()
+    assert {f.report_id for f in decided} == decided_ids & set(ids)
+    for form in decided:
+        assert form.entity_count == len(form.entities)
