@@ -33,34 +33,39 @@ def run_cash_reports(spark: SparkSession, data_dir: str, rules: ReportRules = Re
     return reports_path, stats_path
 
 
-def _written_reports(spark: SparkSession, data_dir: str, rules: ReportRules) -> DataFrame:
+def reports_table(spark: SparkSession, data_dir: str, rules: ReportRules = ReportRules()) -> DataFrame:
+    """Runs the report job and returns its written table.
+
+    Jobs that read the reports more than once start from this table, so the
+    transaction feed is scanned once however often the reports are read.
+    """
     path, _ = run_cash_reports(spark, data_dir, rules)
     return spark.read.parquet(path).select(*model.REPORT_COLUMNS)
 
 
 def cash_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat report table as written by the report job."""
-    return _written_reports(spark, data_dir, ReportRules())
+    return reports_table(spark, data_dir, ReportRules())
 
 
 def cash_reports_conductor_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports where a conductor's movement counts once, not once per owner."""
-    return _written_reports(spark, data_dir, ReportRules(conductor_once=True))
+    return reports_table(spark, data_dir, ReportRules(conductor_once=True))
 
 
 def cash_reports_exempt_before_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports where exempt persons never open a report."""
-    return _written_reports(spark, data_dir, ReportRules(exempt_before_trigger=True))
+    return reports_table(spark, data_dir, ReportRules(exempt_before_trigger=True))
 
 
 def cash_reports_honour_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports where an exemption applies only until it expires."""
-    return _written_reports(spark, data_dir, ReportRules(honour_expiry=True))
+    return reports_table(spark, data_dir, ReportRules(honour_expiry=True))
 
 
 def forms_strict_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports where any incomplete party flags its whole report, blanks counting as missing."""
-    return _written_reports(spark, data_dir, ReportRules(strict_validation=True))
+    return reports_table(spark, data_dir, ReportRules(strict_validation=True))
 
 
 def report_stats(spark: SparkSession, data_dir: str) -> DataFrame:

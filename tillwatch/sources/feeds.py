@@ -61,8 +61,13 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     split into many more partitions than cores and pass through unchanged.
     Filters and column pruning still reach the scan below the repartition.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # A remote (Spark Connect) session plans on the server; leave the scan as it is.
+        return df
+    if splits < cores:
         # Hashing the row id spreads evenly and, unlike round-robin, needs no
         # local sort to give the same split when a lost task is re-run.
         return df.repartition(cores, key)
