@@ -34,12 +34,20 @@ def run_cash_reports(spark: SparkSession, data_dir: str, rules: ReportRules = Re
 
 
 def reports_table(spark: SparkSession, data_dir: str, rules: ReportRules = ReportRules()) -> DataFrame:
-    """Runs the report job and returns its written table.
+    """Runs the report job and returns its written table."""
+    path, _ = run_cash_reports(spark, data_dir, rules)
+    return spark.read.parquet(path).select(*model.REPORT_COLUMNS)
+
+
+def written_reports(spark: SparkSession, data_dir: str, rules: ReportRules = ReportRules()) -> DataFrame:
+    """The flat reports written once to a new folder, without the statistics.
 
     Jobs that read the reports more than once start from this table, so the
     transaction feed is scanned once however often the reports are read.
     """
-    path, _ = run_cash_reports(spark, data_dir, rules)
+    f = context.feeds(spark, data_dir)
+    path = f"{run_folder(spark, 'reports')}/reports"
+    write_table(context.flat_reports(f, rules), path)
     return spark.read.parquet(path).select(*model.REPORT_COLUMNS)
 
 
@@ -69,9 +77,11 @@ def forms_strict_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report job's statistics, as written to and read back from its JSON object."""
-    _, stats_path = run_cash_reports(spark, data_dir)
-    return spark.read.schema(STATS).json(stats_path)
+    """The report job's statistics, written as one JSON object and read back."""
+    f = context.feeds(spark, data_dir)
+    path = f"{run_folder(spark, 'report_stats')}/stats"
+    write_json_object(reports.report_stats(context.parties(f), f.exemptions, context.directory(f)), path)
+    return spark.read.schema(STATS).json(path)
 
 
 def report_stats_approx(spark: SparkSession, data_dir: str) -> DataFrame:
