@@ -96,3 +96,24 @@ def test_load_dataset_reads_a_daily_partition(spark, data_root):
     got = ingest.load_dataset(spark, root, "conductor_cash_out")
     want = totals.filter("basis = 'Conductor' AND direction = 'Cash-Out'").select("party_id", "date", "total_amount")
     assert rows_of_spark(got) == rows_of_spark(want)
+
+
+def test_reports_from_the_canonical_root_match_and_prune(spark, data_root):
+    from tillwatch import model
+    from tillwatch.operators import cash, reports
+    from tillwatch.sources.feeds import CanonicalFeeds, Feeds, entity_directory
+
+    raw_dir = os.path.join(data_root, "sf0.01")
+    raw = Feeds(spark, raw_dir)
+    root = tempfile.mkdtemp(prefix="canonical-")
+    ingest.ingest_all(spark, {name: raw.table(name) for name in model.INGESTED_FEEDS}, root)
+    canonical = CanonicalFeeds(spark, root, review_root=raw_dir)
+
+    def build(f):
+        moves = cash.cash_movements(f.transactions)
+        return reports.cash_reports(moves, f.account_owners, f.exemptions, entity_directory(f.customers, f.non_customers))
+
+    from_canonical = build(canonical)
+    assert rows_of_spark(from_canonical) == rows_of_spark(build(raw))
+    plan = _plan(from_canonical)
+    assert re.search(r"PartitionFilters: \[[^\]]*is_cash", plan)

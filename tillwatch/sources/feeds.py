@@ -138,6 +138,35 @@ class Feeds:
         return self.table("review_actions")
 
 
+CANONICAL_SCHEMAS = dict(model.RAW_SCHEMAS, transactions=model.TRANSACTIONS)
+
+
+@dataclass
+class CanonicalFeeds(Feeds):
+    """The same tables read from a root written by the ingestion job.
+
+    Transactions are already typed and partitioned by the cash flag, so every
+    cash job reads only the ``is_cash=true`` folders (partition pruning) and
+    parses nothing. Review tables are read from ``review_root`` when given.
+    """
+
+    review_root: str | None = None
+
+    def table(self, name: str) -> DataFrame:
+        if name in model.INGESTED_FEEDS:
+            df = read_table(self.spark, f"{self.root.rstrip('/')}/{name}", CANONICAL_SCHEMAS[name])
+            return df.select(*[f.name for f in CANONICAL_SCHEMAS[name].fields])
+        return read_table(self.spark, feed_path(self.review_root or self.root, name), model.RAW_SCHEMAS[name])
+
+    @property
+    def raw_transactions(self) -> DataFrame:
+        raise ValueError("the canonical root holds typed transactions only")
+
+    @property
+    def transactions(self) -> DataFrame:
+        return spread(self.table("transactions"), "transaction_id")
+
+
 def entity_directory(customers: DataFrame, non_customers: DataFrame) -> DataFrame:
     """Customers and non-customers stacked by column name; repeats kept."""
     return customers.unionByName(non_customers, allowMissingColumns=True)
