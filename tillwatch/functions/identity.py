@@ -12,5 +12,6 @@ from pyspark.sql import functions as F
 
 
 def report_id(basis: Column, direction: Column, date: Column, party_id: Column) -> Column:
-    key = F.concat_ws(":", basis, direction, F.date_format(date, "yyyy-MM-dd"), party_id)
+    # A date cast to text is ISO YYYY-MM-DD whatever the session time zone.
+    key = F.concat_ws(":", basis, direction, date.cast("string"), party_id)
     return F.sha2(key, 256)
