@@ -204,6 +204,7 @@ def repeated_amounts_view(spark: SparkSession, paths: StreamPaths, rules: Struct
 # Land and recompute touched keys --------------------------------------------
 
 DEPOSIT_SCHEMA = _schema("transaction_id string, account_id string, date date, amount decimal(18,2)")
+BUCKETED_DEPOSIT_SCHEMA = T.StructType(DEPOSIT_SCHEMA.fields + [T.StructField("bucket", T.IntegerType())])
 ALERTS_SCHEMA = _schema(
     "account_id string, suspicious_days_count bigint, total_structured_amount decimal(28,2), suspicious_dates array<date>"
 )
@@ -215,16 +216,28 @@ FEED_SCHEMA = _schema(
 )
 
 
+BUCKETS = 256
+
+
+def account_bucket(account_id: F.Column) -> F.Column:
+    """A stable bucket of the account, the folder its deposits land in."""
+    return F.pmod(F.xxhash64(account_id), F.lit(BUCKETS)).cast("int")
+
+
 def _account_rule_stream(raw: DataFrame, paths: StreamPaths, log: KeyedLog, rule) -> None:
-    """Lands cash deposits per micro-batch and recomputes ``rule`` for the accounts touched."""
-    landing = Landing(paths.landing, DEPOSIT_SCHEMA)
+    """Lands cash deposits per micro-batch and recomputes ``rule`` for the accounts touched.
+
+    Deposits land split by account bucket; the recompute reads only the
+    buckets the batch touched, then keeps the touched accounts' history.
+    """
+    landing = Landing(paths.landing, BUCKETED_DEPOSIT_SCHEMA, "bucket")
 
     def recompute(rows: DataFrame, batch_id: int) -> None:
         spark = rows.sparkSession
-        landing.write(batch_id, rows)
-        touched = landing.batch(spark, batch_id).filter(F.col("account_id").isNotNull()).select("account_id")
-        history = landing.upto(spark, batch_id).join(touched.distinct(), "account_id", "left_semi")
-        log.write(batch_id, rule(history), touched)
+        landing.write(batch_id, rows.withColumn("bucket", account_bucket(F.col("account_id"))))
+        touched = landing.batch(spark, batch_id).filter(F.col("account_id").isNotNull()).select("bucket", "account_id")
+        history = landing.touching(spark, batch_id, touched).join(touched.distinct(), ["bucket", "account_id"], "left_semi")
+        log.write(batch_id, rule(history.drop("bucket")), touched.select("account_id"))
 
     _run(
         structuring.cash_deposits(typed_transactions(raw))
@@ -308,17 +321,18 @@ def stream_cash_reports(
     The log is keyed by report id, which derives from the trigger key, so a
     rebuilt report keeps its id and replaces its earlier rows.
     """
-    landing = Landing(paths.landing, MOVEMENT_SCHEMA)
+    landing = Landing(paths.landing, MOVEMENT_SCHEMA, "date")
     log = reports_log(paths)
 
     def recompute(rows: DataFrame, batch_id: int) -> None:
         spark = rows.sparkSession
         landing.write(batch_id, rows)
-        fresh = reports.evidence_rows(landing.batch(spark, batch_id), owners, exemptions, rules)
-        touched = fresh.select(*cash.TOTAL_KEY).distinct()
-        evidence = reports.evidence_rows(landing.upto(spark, batch_id), owners, exemptions, rules).join(
-            touched, cash.TOTAL_KEY, "left_semi"
-        )
+        fresh = landing.batch(spark, batch_id)
+        touched = reports.evidence_rows(fresh, owners, exemptions, rules).select(*cash.TOTAL_KEY).distinct()
+        # A report's evidence shares its business date, so only the dates this
+        # batch touched are read back from the landing.
+        history = landing.touching(spark, batch_id, fresh)
+        evidence = reports.evidence_rows(history, owners, exemptions, rules).join(touched, cash.TOTAL_KEY, "left_semi")
         rebuilt = reports.finish_reports(reports.parties_from_evidence(evidence, rules), exemptions, directory, rules)
         touched_ids = touched.select(
             report_id(F.col("basis"), F.col("direction"), F.col("date"), F.col("party_id")).alias("report_id")

@@ -63,27 +63,50 @@ class KeyedLog:
 
 
 class Landing:
-    """Rows landed per micro-batch, idempotently, for recomputing touched keys."""
+    """Rows landed per micro-batch, idempotently, for recomputing touched keys.
 
-    def __init__(self, path: str, schema: T.StructType):
+    Each batch lands under ``batch_id=N``, split by ``part`` (a column of the
+    rows, with a bounded set of values such as a date or a hash bucket). A
+    recompute reads only the part folders the batch touched, in every earlier
+    batch, and skips the rest.
+    """
+
+    def __init__(self, path: str, schema: T.StructType, part: str):
         self.path = path.rstrip("/")
         self.schema = schema
+        self.part = part
+
+    @property
+    def columns(self) -> list[str]:
+        return [f.name for f in self.schema.fields]
 
     def write(self, batch_id: int, rows: DataFrame) -> None:
-        rows.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(
+        rows.select(*self.columns).write.mode("overwrite").partitionBy(self.part).parquet(
             f"{self.path}/{BATCH}={batch_id}"
         )
 
     def upto(self, spark: SparkSession, batch_id: int) -> DataFrame:
         """Everything landed by batches up to ``batch_id``."""
-        full = T.StructType(self.schema.fields + [T.StructField(BATCH, T.LongType())])
-        return (
-            spark.read.schema(full)
-            .parquet(self.path)
-            .filter(F.col(BATCH) <= batch_id)
-            .select(*[f.name for f in self.schema.fields])
-        )
+        data = [f for f in self.schema.fields if f.name != self.part]
+        part = [f for f in self.schema.fields if f.name == self.part]
+        full = T.StructType(data + [T.StructField(BATCH, T.LongType())] + part)
+        return spark.read.schema(full).parquet(self.path).filter(F.col(BATCH) <= batch_id).select(*self.columns)
 
     def batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
         """The rows landed by one batch, read back from storage."""
-        return spark.read.schema(self.schema).parquet(f"{self.path}/{BATCH}={batch_id}")
+        data = [f for f in self.schema.fields if f.name != self.part]
+        part = [f for f in self.schema.fields if f.name == self.part]
+        return (
+            spark.read.schema(T.StructType(data + part))
+            .parquet(f"{self.path}/{BATCH}={batch_id}")
+            .select(*self.columns)
+        )
+
+    def touching(self, spark: SparkSession, batch_id: int, parts: DataFrame) -> DataFrame:
+        """Landed rows up to ``batch_id`` whose part is among those of ``parts``.
+
+        The part values are few (bounded by the calendar or the bucket count),
+        so they are listed and used as a partition filter on the scan.
+        """
+        values = [r[0] for r in parts.select(self.part).distinct().collect()]
+        return self.upto(spark, batch_id).filter(F.col(self.part).isin(values))
