@@ -143,6 +143,39 @@ def parties_from_evidence(evidence: DataFrame, rules: ReportRules = ReportRules(
     return _with_report_id(rows).select(*model.PARTY_COLUMNS)
 
 
+def parties_from_groups(groups: DataFrame) -> DataFrame:
+    """Report party rows from triggered counterparty groups (see ``triggered_groups``).
+
+    Meant for groups read back from a written table: each counterparty group
+    becomes its secondary row as it streams past, and only the primary's id
+    list is gathered per trigger, so no trigger ever holds its counterparties
+    in one row.
+    """
+    is_beneficiary = F.col("basis") == model.BENEFICIARY
+    primary = (
+        groups.filter(F.col("kind") != COUNTERPARTY_ONLY)
+        .groupBy(*TOTAL_KEY, "report_amount")
+        .agg(F.array_sort(F.flatten(F.collect_list("ids"))).alias("transaction_ids"))
+        .select(
+            *TOTAL_KEY,
+            F.col("party_id").alias("customer_id"),
+            F.when(is_beneficiary, F.lit(model.PRIMARY_BENEFICIARY)).otherwise(F.lit(model.PRIMARY_CONDUCTOR)).alias("ctr_role"),
+            "report_amount",
+            F.col("report_amount").alias("entity_amount"),
+            "transaction_ids",
+        )
+    )
+    secondary = groups.filter(F.col("kind") != TOTAL_ONLY).select(
+        *TOTAL_KEY,
+        F.col("counterparty_id").alias("customer_id"),
+        F.when(is_beneficiary, F.lit(model.SECONDARY_CONDUCTOR)).otherwise(F.lit(model.SECONDARY_BENEFICIARY)).alias("ctr_role"),
+        "report_amount",
+        F.col("amount").alias("entity_amount"),
+        F.array_sort("ids").alias("transaction_ids"),
+    )
+    return _with_report_id(primary.unionByName(secondary)).select(*model.PARTY_COLUMNS)
+
+
 def trigger_evidence(
     movements: DataFrame, owners: DataFrame, exemptions: DataFrame, rules: ReportRules = ReportRules()
 ) -> DataFrame:

@@ -17,17 +17,19 @@ STATS = "total_processed bigint, total_forms bigint, total_with_ctrs bigint, tot
 def run_cash_reports(spark: SparkSession, data_dir: str, rules: ReportRules = ReportRules()) -> tuple[str, str]:
     """The report job: writes the flat report table and its statistics to a new folder.
 
-    The transaction feed is read once: the report parties are written first and
-    both the reports and the statistics are taken from that table, which also
-    cuts the lineage a lost executor would otherwise recompute. Report ids
-    derive from the trigger key, so a rerun after a stop gives the same rows.
-    Returns the paths of the report table and the statistics.
+    The transaction feed is read once: the triggered counterparty groups are
+    written first and both the reports and the statistics are derived from
+    that table, which also cuts the lineage a lost executor would otherwise
+    recompute. Report ids derive from the trigger key, so a rerun after a stop
+    gives the same rows. Returns the paths of the report table and the
+    statistics.
     """
     f = context.feeds(spark, data_dir)
     folder = run_folder(spark, "cash_reports")
-    parties_path, reports_path, stats_path = f"{folder}/parties", f"{folder}/reports", f"{folder}/stats"
-    write_table(reports.report_parties(context.movements(f), f.account_owners, f.exemptions, rules), parties_path)
-    parties = spark.read.parquet(parties_path)
+    groups_path, reports_path, stats_path = f"{folder}/groups", f"{folder}/reports", f"{folder}/stats"
+    evidence = reports.evidence_rows(context.movements(f), f.account_owners, f.exemptions, rules)
+    write_table(reports.triggered_groups(evidence, rules), groups_path)
+    parties = reports.parties_from_groups(spark.read.parquet(groups_path))
     write_table(reports.finish_reports(parties, f.exemptions, context.directory(f), rules), reports_path)
     write_json_object(reports.report_stats(parties, f.exemptions, context.directory(f)), stats_path)
     return reports_path, stats_path
