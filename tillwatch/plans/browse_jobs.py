@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwatch import model
-from tillwatch.functions import parse_amount, parse_timestamp
 from tillwatch.operators import browse, instruments, structuring
 from tillwatch.plans import context
+from tillwatch.sources.feeds import typed_columns
 
 
 def transactions_by_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,24 +36,15 @@ def preview_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def paginate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Page 3 (of 50 rows) of the typed transaction feed in id order."""
-    f = context.feeds(spark, data_dir)
-    # A top-k with offset needs no spreading; order by the raw text, show the typed values.
-    raw = f.table("transactions")
-    both = _with_typed(raw)
-    columns = [f.name for f in model.TRANSACTIONS.fields]
-    return browse.paginate(both, [f"raw_{c}" for c in raw.columns], page=3, size=50, keep=columns)
-
-
-def _with_typed(raw: DataFrame) -> DataFrame:
-    kept = [raw[c].alias(f"raw_{c}") for c in raw.columns]
-    typed = [
-        raw[c].alias(c)
-        if c not in ("timestamp", "amount")
-        else (parse_timestamp(raw[c]) if c == "timestamp" else parse_amount(raw[c])).alias(c)
-        for c in raw.columns
-    ]
-    return raw.select(*kept, *typed)
+    """Page 3 (of 50 rows) of the typed transaction feed in id order.
+
+    Rows are ordered by their raw text (id first, then the other columns) and
+    shown with their typed values. A top-k with offset needs no spreading.
+    """
+    raw = context.feeds(spark, data_dir).table("transactions")
+    both = raw.select(*[F.col(c).alias(f"raw_{c}") for c in raw.columns], *typed_columns())
+    shown = [field.name for field in model.TRANSACTIONS.fields]
+    return browse.paginate(both, [f"raw_{c}" for c in raw.columns], page=3, size=50, keep=shown)
 
 
 def dataset_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,6 +33,21 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> Data
     return read_table(spark, path, schema, fmt="csv")
 
 
+def typed_columns() -> list:
+    """The canonical columns as expressions over the raw transaction feed."""
+    return [
+        F.col("transaction_id"),
+        F.col("account_id"),
+        F.col("conductor_id"),
+        F.col("location_id"),
+        parse_timestamp("timestamp").alias("timestamp"),
+        parse_amount("amount").alias("amount"),
+        F.col("transaction_type"),
+        F.col("is_cash"),
+        F.col("currency"),
+    ]
+
+
 def typed_transactions(raw: DataFrame) -> DataFrame:
     """The canonical typing of the transaction feed.
 
@@ -40,17 +55,7 @@ def typed_transactions(raw: DataFrame) -> DataFrame:
     each null when the text does not parse; every other column is copied
     unchanged and no row is dropped.
     """
-    return raw.select(
-        "transaction_id",
-        "account_id",
-        "conductor_id",
-        "location_id",
-        parse_timestamp("timestamp").alias("timestamp"),
-        parse_amount("amount").alias("amount"),
-        "transaction_type",
-        "is_cash",
-        "currency",
-    )
+    return raw.select(*typed_columns())
 
 
 def spread(df: DataFrame, key: str) -> DataFrame:
