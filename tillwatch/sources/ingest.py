@@ -4,9 +4,10 @@ Feeds are read with declared schemas (``tillwatch.model.RAW_SCHEMAS``), so ZIP
 codes stay text and nothing is inferred. Transactions are typed with strict
 parsing and written partitioned by the cash flag, which every report job
 filters on first; rows whose time or amount does not parse are also set aside
-in a quarantine table with the reason. Each table is replaced in full: the
-commit protocol only publishes complete output, so a rerun after a stop writes
-the same table again.
+in a quarantine table with the reason. Each run writes complete tables to a new
+folder and never writes into an existing one, so a table is replaced in full by
+pointing readers at the new folder; the commit protocol only publishes complete
+output, and a rerun after a stop writes the same tables again.
 """
 
 from __future__ import annotations
@@ -47,12 +48,13 @@ def quarantine(raw: DataFrame) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
-    """Replaces the Parquet table at ``path`` and returns the rows written.
+    """Writes a new Parquet table at ``path`` and returns the rows written.
 
+    The path must not exist yet: nothing already stored is ever overwritten.
     The row count is observed during the write itself, not by a second job.
     """
     obs = Observation()
-    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -153,5 +155,5 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_json_object(df: DataFrame, path: str) -> None:
-    """Writes a one-row frame as a single JSON object file."""
-    df.coalesce(1).write.mode("overwrite").json(path)
+    """Writes a one-row frame as a single JSON object file at a new ``path``."""
+    df.coalesce(1).write.mode("errorifexists").json(path)

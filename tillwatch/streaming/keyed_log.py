@@ -7,9 +7,9 @@ table is, for each key, the rows of the latest batch that touched it; a key
 whose latest batch wrote only its marker has been withdrawn (an alert that a
 late row invalidated).
 
-Each batch folder is written with overwrite, so replaying a micro-batch after a
-failure (``foreachBatch`` is at-least-once) rewrites the same folder with the
-same rows: the log is exactly-once in effect.
+A micro-batch replayed after a failure (``foreachBatch`` is at-least-once)
+finds its folder already committed and writes nothing again; only a folder the
+same batch left half-written is replaced. The log is exactly-once in effect.
 """
 
 from __future__ import annotations
@@ -23,6 +23,26 @@ PRESENT = "_present"
 BATCH = "batch_id"
 
 
+def committed(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` committed (its success marker exists)."""
+    try:
+        spark.read.text(f"{path}/_SUCCESS").limit(1).collect()
+    except AnalysisException:
+        return False
+    return True
+
+
+def write_batch(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Writes one micro-batch's folder once; a replay of a committed batch writes nothing."""
+    if committed(rows.sparkSession, path):
+        return
+    # Only a folder this batch left half-written can exist here; replace it.
+    writer = rows.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
+
+
 class KeyedLog:
     """Upsert log at ``path`` keyed by ``key``, holding rows of ``schema`` (key columns included)."""
 
@@ -48,7 +68,7 @@ class KeyedLog:
                 F.lit(False).alias(PRESENT),
             )
             payload = payload.unionByName(markers)
-        payload.write.mode("overwrite").parquet(self.batch_path(batch_id))
+        write_batch(payload, self.batch_path(batch_id))
 
     def current(self, spark: SparkSession) -> DataFrame:
         """The rows of each key's latest batch."""
@@ -81,9 +101,7 @@ class Landing:
         return [f.name for f in self.schema.fields]
 
     def write(self, batch_id: int, rows: DataFrame) -> None:
-        rows.select(*self.columns).write.mode("overwrite").partitionBy(self.part).parquet(
-            f"{self.path}/{BATCH}={batch_id}"
-        )
+        write_batch(rows.select(*self.columns), f"{self.path}/{BATCH}={batch_id}", self.part)
 
     def upto(self, spark: SparkSession, batch_id: int) -> DataFrame:
         """Everything landed by batches up to ``batch_id``."""
