@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import rows_of_spark
-from tillwatch.operators import review
+from tillwatch.operators import reports, review
 from tillwatch.plans import context, report_jobs
 from tillwatch.sources import ingest
 
@@ -30,10 +30,13 @@ def feeds(spark, data_root):
 
 
 def test_report_plan_scans_the_feed_once_with_pushed_filters(feeds):
-    plan = _plan(context.parties(feeds))
+    evidence = reports.evidence_rows(context.movements(feeds), feeds.account_owners, feeds.exemptions)
+    plan = _plan(reports.triggered_groups(evidence))
     assert len(re.findall(r"FileScan parquet[^\n]*transactions\.parquet", plan)) == 1
     assert "EqualTo(is_cash,true)" in plan
     assert "In(transaction_type, [DEPOSIT,WITHDRAWAL])" in plan
+    # The parties are read from the written groups, not from the feed again.
+    assert "transactions.parquet" not in _plan(context.parties(feeds))
 
 
 def test_no_python_in_any_report_plan(feeds):

@@ -14,6 +14,8 @@ Plan, per ``report_parties``:
 3. A window over the trigger key adds the report total to each counterparty
    group and keeps the groups above the threshold; ids are flattened into the
    primary's list only for those, never for the many totals below the limit.
+4. Each group is one secondary row; one aggregate per trigger gathers the
+   primary's ids.
 """
 
 from __future__ import annotations
@@ -101,55 +103,22 @@ def report_parties(
 
 
 def parties_from_evidence(evidence: DataFrame, rules: ReportRules = ReportRules()) -> DataFrame:
-    """Report party rows from evidence rows (see ``evidence_rows``)."""
-    groups = triggered_groups(evidence, rules)
-    # The groups are already clustered by trigger key, so this aggregate needs
-    # no further shuffle; each trigger then expands into its party rows.
-    per_trigger = groups.groupBy(*TOTAL_KEY, "report_amount").agg(
-        F.array_sort(
-            F.flatten(F.collect_list(F.when(F.col("kind") != COUNTERPARTY_ONLY, F.col("ids"))))
-        ).alias("primary_ids"),
-        F.collect_list(
-            F.when(
-                F.col("kind") != TOTAL_ONLY,
-                F.struct(
-                    F.col("counterparty_id").alias("customer_id"),
-                    F.col("amount").alias("entity_amount"),
-                    F.array_sort("ids").alias("transaction_ids"),
-                ),
-            )
-        ).alias("counterparties"),
-    )
-    is_beneficiary = F.col("basis") == model.BENEFICIARY
-    primary_role = F.when(is_beneficiary, F.lit(model.PRIMARY_BENEFICIARY)).otherwise(F.lit(model.PRIMARY_CONDUCTOR))
-    secondary_role = F.when(is_beneficiary, F.lit(model.SECONDARY_CONDUCTOR)).otherwise(
-        F.lit(model.SECONDARY_BENEFICIARY)
-    )
+    """Report party rows from evidence rows (see ``evidence_rows``).
 
-    def party(customer_id, role, amount, ids):
-        return F.struct(
-            customer_id.alias("customer_id"),
-            role.alias("ctr_role"),
-            amount.alias("entity_amount"),
-            ids.alias("transaction_ids"),
-        )
-
-    primary = party(F.col("party_id"), primary_role, F.col("report_amount"), F.col("primary_ids"))
-    secondaries = F.transform(
-        "counterparties",
-        lambda c: party(c["customer_id"], secondary_role, c["entity_amount"], c["transaction_ids"]),
-    )
-    rows = per_trigger.select(*TOTAL_KEY, "report_amount", F.inline(F.concat(F.array(primary), secondaries)))
-    return _with_report_id(rows).select(*model.PARTY_COLUMNS)
+    The counterparty groups feed both the primary and the secondary rows; a
+    caller reading the result more than once should write the groups first
+    and use ``parties_from_groups`` on the written table.
+    """
+    return parties_from_groups(triggered_groups(evidence, rules))
 
 
 def parties_from_groups(groups: DataFrame) -> DataFrame:
     """Report party rows from triggered counterparty groups (see ``triggered_groups``).
 
-    Meant for groups read back from a written table: each counterparty group
-    becomes its secondary row as it streams past, and only the primary's id
-    list is gathered per trigger, so no trigger ever holds its counterparties
-    in one row.
+    Each counterparty group becomes its secondary row as it streams past, and
+    only the primary's id list is gathered per trigger, so no trigger ever
+    holds its counterparties in one row. Best fed from a written groups table,
+    which both branches then read instead of recomputing the groups.
     """
     is_beneficiary = F.col("basis") == model.BENEFICIARY
     primary = (

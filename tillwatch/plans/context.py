@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.model import ReportRules
 from tillwatch.operators import cash, reports
 from tillwatch.sources.feeds import Feeds, entity_directory
+from tillwatch.sources.ingest import write_table
+from tillwatch.sources.storage import run_folder
 
 
 def feeds(spark: SparkSession, data_dir: str) -> Feeds:
@@ -29,9 +31,18 @@ def daily_totals(f: Feeds) -> DataFrame:
     return cash.daily_cash_totals(attributed(f))
 
 
+def written_groups(f: Feeds, rules: ReportRules = ReportRules()) -> DataFrame:
+    """The triggered counterparty groups, written once to a new folder and read back."""
+    evidence = reports.evidence_rows(movements(f), f.account_owners, f.exemptions, rules)
+    path = f"{run_folder(f.spark, 'report_groups')}/groups"
+    write_table(reports.triggered_groups(evidence, rules), path)
+    return f.spark.read.parquet(path)
+
+
 def parties(f: Feeds, rules: ReportRules = ReportRules()) -> DataFrame:
-    return reports.report_parties(movements(f), f.account_owners, f.exemptions, rules)
+    """Report parties from written groups: one scan of the feed, nothing gathered but primary ids."""
+    return reports.parties_from_groups(written_groups(f, rules))
 
 
 def flat_reports(f: Feeds, rules: ReportRules = ReportRules()) -> DataFrame:
-    return reports.cash_reports(movements(f), f.account_owners, f.exemptions, directory(f), rules)
+    return reports.finish_reports(parties(f, rules), f.exemptions, directory(f), rules)

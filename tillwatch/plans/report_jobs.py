@@ -26,10 +26,8 @@ def run_cash_reports(spark: SparkSession, data_dir: str, rules: ReportRules = Re
     """
     f = context.feeds(spark, data_dir)
     folder = run_folder(spark, "cash_reports")
-    groups_path, reports_path, stats_path = f"{folder}/groups", f"{folder}/reports", f"{folder}/stats"
-    evidence = reports.evidence_rows(context.movements(f), f.account_owners, f.exemptions, rules)
-    write_table(reports.triggered_groups(evidence, rules), groups_path)
-    parties = reports.parties_from_groups(spark.read.parquet(groups_path))
+    reports_path, stats_path = f"{folder}/reports", f"{folder}/stats"
+    parties = reports.parties_from_groups(context.written_groups(f, rules))
     write_table(reports.finish_reports(parties, f.exemptions, context.directory(f), rules), reports_path)
     write_json_object(reports.report_stats(parties, f.exemptions, context.directory(f)), stats_path)
     return reports_path, stats_path

@@ -31,7 +31,7 @@ from tillwatch.functions import report_id
 from tillwatch.operators import cash, instruments, reports, structuring
 from tillwatch.sources.feeds import typed_transactions
 from tillwatch.sources.ingest import quarantine
-from tillwatch.streaming.keyed_log import KeyedLog, Landing
+from tillwatch.streaming.keyed_log import KeyedLog, Landing, write_batch
 
 
 @dataclass(frozen=True)
@@ -333,7 +333,10 @@ def stream_cash_reports(
         # batch touched are read back from the landing.
         history = landing.touching(spark, batch_id, fresh)
         evidence = reports.evidence_rows(history, owners, exemptions, rules).join(touched, cash.TOTAL_KEY, "left_semi")
-        rebuilt = reports.finish_reports(reports.parties_from_evidence(evidence, rules), exemptions, directory, rules)
+        groups_path = f"{paths.root}/groups/batch_id={batch_id}"
+        write_batch(reports.triggered_groups(evidence, rules), groups_path)
+        parties = reports.parties_from_groups(spark.read.parquet(groups_path))
+        rebuilt = reports.finish_reports(parties, exemptions, directory, rules)
         touched_ids = touched.select(
             report_id(F.col("basis"), F.col("direction"), F.col("date"), F.col("party_id")).alias("report_id")
         )
