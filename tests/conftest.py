@@ -32,6 +32,5 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def odd_dir(data_root) -> str:
-    return os.path.join(os.path.dirname(data_root.rstrip("/")), "odd") if not os.path.isdir(
-        os.path.join(data_root, "odd")
-    ) else os.path.join(data_root, "odd")
+    """The small copy of the tables with nulls, repeated rows and repeated keys."""
+    return os.path.join(data_root, "odd")

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import tempfile
 from collections import Counter
+from decimal import Decimal
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -118,3 +119,27 @@ def test_stream_ingest_writes_each_row_once(spark, arrival):
     got = spark.read.schema(model.TRANSACTIONS).parquet(paths.output).select(*[f.name for f in model.TRANSACTIONS.fields])
     assert _bag(got) == _bag(ingest_jobs.ingest_transactions(spark, whole))
     assert got.count() == len(FIRST) + len(SECOND)
+
+
+def test_keyed_log_snapshots_keep_the_same_view(spark):
+    from tillwatch.streaming.keyed_log import KeyedLog
+
+    schema = jobs._schema("account_id string, total_amount decimal(28,2)")
+    plain = KeyedLog(tempfile.mkdtemp(prefix="log-"), ["account_id"], schema, compact_every=1000)
+    compacted = KeyedLog(tempfile.mkdtemp(prefix="log-"), ["account_id"], schema, compact_every=2)
+    batches = [
+        ([("a", "1.00"), ("b", "2.00")], ["a", "b"]),
+        ([("a", "3.00")], ["a", "c"]),
+        ([], ["b"]),
+        ([("c", "4.00"), ("d", "5.00")], ["c", "d"]),
+        ([("b", "6.00")], ["b", "d"]),
+    ]
+    for batch_id, (rows, touched) in enumerate(batches):
+        frame = spark.createDataFrame([(k, Decimal(v)) for k, v in rows], schema)
+        keys = spark.createDataFrame([(k,) for k in touched], "account_id string")
+        for log in (plain, compacted):
+            log.write(batch_id, frame, keys)
+            assert _bag(log.current(spark)) == _bag(plain.current(spark))
+    assert sorted(r.account_id for r in compacted.current(spark).collect()) == ["a", "b", "c"]
+    snaps = spark.read.parquet(compacted.snapshots_path).select("upto").distinct().collect()
+    assert sorted(r.upto for r in snaps) == [1, 3]

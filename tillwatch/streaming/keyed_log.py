@@ -43,13 +43,27 @@ def write_batch(rows: DataFrame, path: str, partition_by: str | None = None) ->
     writer.parquet(path)
 
 
+SNAPSHOT = "upto"
+
+
 class KeyedLog:
-    """Upsert log at ``path`` keyed by ``key``, holding rows of ``schema`` (key columns included)."""
+    """Upsert log at ``path`` keyed by ``key``, holding rows of ``schema`` (key columns included).
 
-    def __init__(self, path: str, key: list[str], schema: T.StructType):
+    Every ``compact_every`` batches the current table is written as a snapshot
+    beside the log; readers then take the latest snapshot plus the batches
+    after it, so reading stays proportional to the table, not to the number
+    of batches ever written.
+    """
+
+    def __init__(self, path: str, key: list[str], schema: T.StructType, compact_every: int = 100):
         self.path = path.rstrip("/")
         self.key = list(key)
         self.schema = schema
+        self.compact_every = compact_every
+
+    @property
+    def snapshots_path(self) -> str:
+        return f"{self.path}_snapshots"
 
     def batch_path(self, batch_id: int) -> str:
         return f"{self.path}/{BATCH}={batch_id}"
@@ -69,14 +83,37 @@ class KeyedLog:
             )
             payload = payload.unionByName(markers)
         write_batch(payload, self.batch_path(batch_id))
+        if (batch_id + 1) % self.compact_every == 0:
+            write_batch(self.current(rows.sparkSession, batch_id), f"{self.snapshots_path}/{SNAPSHOT}={batch_id}")
 
-    def current(self, spark: SparkSession) -> DataFrame:
-        """The rows of each key's latest batch."""
+    def _snapshot(self, spark: SparkSession, upto: int | None) -> tuple[DataFrame, int] | None:
+        schema = T.StructType(self.schema.fields + [T.StructField(SNAPSHOT, T.LongType())])
+        try:
+            snaps = spark.read.schema(schema).parquet(self.snapshots_path)
+        except AnalysisException:
+            return None
+        if upto is not None:
+            snaps = snaps.filter(F.col(SNAPSHOT) <= upto)
+        latest = snaps.agg(F.max(SNAPSHOT)).first()[0]
+        if latest is None:
+            return None
+        return snaps.filter(F.col(SNAPSHOT) == latest).drop(SNAPSHOT), int(latest)
+
+    def current(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
+        """The rows of each key's latest batch (up to batch ``upto`` when given)."""
         full = T.StructType(self.schema.fields + [T.StructField(PRESENT, T.BooleanType())])
         try:
             log = spark.read.schema(full.add(BATCH, T.LongType())).parquet(self.path)
         except AnalysisException:
             return spark.createDataFrame([], self.schema)
+        if upto is not None:
+            log = log.filter(F.col(BATCH) <= upto)
+        snapshot = self._snapshot(spark, upto)
+        if snapshot is not None:
+            rows, taken = snapshot
+            log = log.filter(F.col(BATCH) > taken).unionByName(
+                rows.withColumn(PRESENT, F.lit(True)).withColumn(BATCH, F.lit(taken).cast("long"))
+            )
         latest = F.max(BATCH).over(Window.partitionBy(*self.key))
         rows = log.withColumn("_latest", latest).filter((F.col(BATCH) == F.col("_latest")) & F.col(PRESENT))
         return rows.select(*[f.name for f in self.schema.fields])
