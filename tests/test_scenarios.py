@@ -221,3 +221,23 @@ def test_ingest_keeps_every_row_and_text(spark):
     assert reasons == [("t2", "both"), ("t3", "both")]
     customers = ingest_jobs.ingest_customers(spark, folder).collect()
     assert customers[0].zip == "06762" and customers[0].last_name == ""
+
+
+def test_directions_never_net_and_unowned_accounts_drop(spark):
+    folder = write_feeds(
+        spark,
+        transactions=[
+            tx("in", "acc1", "A", "2024-01-04T10:00:00", "6000.00", "DEPOSIT"),
+            tx("out", "acc1", "A", "2024-01-04T11:00:00", "6000.00", "WITHDRAWAL"),
+            tx("lost", "acc9", "Z", "2024-01-04T12:00:00", "12000.00", "DEPOSIT"),
+        ],
+        account_owners=[("acc1", "A", "PRIMARY")],
+        customers=[profile("A"), profile("Z")],
+    )
+    assert cash_jobs.report_triggers(spark, folder).count() == 0
+    totals = rows(cash_jobs.daily_cash_totals(spark, folder), "basis", "party_id", "direction", "total_amount")
+    assert ("Beneficiary", "A", "Cash-In", D("6000.00")) in totals
+    assert ("Beneficiary", "A", "Cash-Out", D("6000.00")) in totals
+    assert all(t[1] != "Z" for t in totals)
+    unowned = rows(cash_jobs.unowned_cash_movements(spark, folder), "transaction_id", "amount")
+    assert unowned == [("lost", D("12000.00"))]
