@@ -120,3 +120,13 @@ def test_reports_from_the_canonical_root_match_and_prune(spark, data_root):
     assert rows_of_spark(from_canonical) == rows_of_spark(build(raw))
     plan = _plan(from_canonical)
     assert re.search(r"PartitionFilters: \[[^\]]*is_cash", plan)
+
+
+def test_alert_feed_reads_deposits_once(spark, data_root):
+    from tillwatch.plans import structuring_jobs
+
+    feed = structuring_jobs.alert_feed(spark, os.path.join(data_root, "sf0.01"))
+    feed.collect()
+    final = _plan(feed).split("== Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan parquet[^\n]*transactions\.parquet", final)) == 1
+    assert "ReusedExchange" in final

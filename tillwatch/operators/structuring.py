@@ -168,3 +168,51 @@ def alert_feed(structuring: DataFrame, repeated: DataFrame, clusters: DataFrame,
     return alerts.join(owners.select("account_id", "customer_id"), "account_id").select(
         "customer_id", "account_id", "alert_type", F.array_sort("triggered_dates").alias("triggered_dates"), "total_velocity"
     )
+
+
+def deposit_counts(deposits: DataFrame) -> DataFrame:
+    """Deposits counted per account, calendar date and exact amount (``deposits``)."""
+    return deposits.groupBy("account_id", "date", "amount").agg(F.count(F.lit(1)).alias("deposits"))
+
+
+def daily_from_counts(counts: DataFrame) -> DataFrame:
+    """Daily deposit sums from ``deposit_counts``."""
+    total = F.sum(F.col("amount") * F.col("deposits")).cast(model.TOTAL)
+    return counts.groupBy("account_id", "date").agg(total.alias("daily_amount"))
+
+
+def repeated_from_counts(counts: DataFrame, rules: StructuringRules = StructuringRules()) -> DataFrame:
+    """``repeated_amount_alerts`` from ``deposit_counts``.
+
+    The amount band is applied inside the aggregates rather than as a filter,
+    so the counts keep one plan shared with the daily sums and the feed reads
+    its deposits once.
+    """
+    band = (
+        F.col("account_id").isNotNull()
+        & (F.col("amount") >= F.lit(rules.repeat_low))
+        & (F.col("amount") < F.lit(rules.repeat_high))
+    )
+    repeats = counts.groupBy("account_id", "amount").agg(
+        F.sum(F.when(band, F.col("deposits"))).alias("deposit_count"),
+        F.sum(F.when(band, F.col("amount") * F.col("deposits"))).cast(model.TOTAL).alias("total_amount"),
+        F.array_sort(F.collect_set(F.when(band, F.col("date")))).alias("deposit_dates"),
+    )
+    return repeats.filter(F.col("deposit_count") >= rules.min_repeats)
+
+
+def alert_feed_from_deposits(
+    deposits: DataFrame, owners: DataFrame, rules: StructuringRules = StructuringRules()
+) -> DataFrame:
+    """The alert feed of all three rules from one read of the deposits.
+
+    All rules start from the same per-amount counts, and structuring and
+    clusters from the same daily sums, so adaptive execution reuses those
+    shuffles instead of scanning and aggregating the deposits three times.
+    """
+    counts = deposit_counts(deposits)
+    daily = daily_from_counts(counts)
+    return alert_feed(
+        structuring_alerts(daily, rules), repeated_from_counts(counts, rules), cluster_alerts(daily, rules), owners
+    )
+

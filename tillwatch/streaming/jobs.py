@@ -282,13 +282,7 @@ def stream_alert_feed(raw: DataFrame, owners: DataFrame, paths: StreamPaths) ->
     """Keeps the combined alert feed current for every account that deposits."""
 
     def rule(deposits: DataFrame) -> DataFrame:
-        daily = structuring.daily_account_deposits(deposits)
-        return structuring.alert_feed(
-            structuring.structuring_alerts(daily),
-            structuring.repeated_amount_alerts(deposits),
-            structuring.cluster_alerts(daily),
-            owners,
-        )
+        return structuring.alert_feed_from_deposits(deposits, owners)
 
     _account_rule_stream(raw, paths, feed_log(paths), rule)
 
