@@ -1,4 +1,7 @@
-"""The planted scenarios and boundary cases of the report, structuring and log jobs."""
+"""The planted scenarios and boundary cases of the report, structuring and log jobs.
+
+Every transaction, account and person in these rows is made up for the tests.
+"""
 
 from __future__ import annotations
 
