@@ -10,7 +10,6 @@ from tillwatch.plans.common_sql import (
     PARSED_TIMESTAMP,
     PURCHASES_CTE,
     REPORTS,
-    TYPED,
     ctes,
 )
 
