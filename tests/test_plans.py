@@ -130,3 +130,12 @@ def test_alert_feed_reads_deposits_once(spark, data_root):
     final = _plan(feed).split("== Initial Plan ==")[0]
     assert len(re.findall(r"FileScan parquet[^\n]*transactions\.parquet", final)) == 1
     assert "ReusedExchange" in final
+
+
+def test_tables_are_never_written_over(spark):
+    folder = os.path.join(tempfile.mkdtemp(prefix="tables-"), "t")
+    df = spark.createDataFrame([(1,)], "x int")
+    assert ingest.write_table(df, folder) == 1
+    with pytest.raises(Exception):
+        ingest.write_table(df, folder)
+    assert spark.read.parquet(folder).count() == 1
