@@ -16,6 +16,7 @@ from decimal import Decimal
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import types as T
 
 from tests.feeds import profile, tx, write_feeds
 from tillwatch import model
@@ -143,3 +144,22 @@ def test_keyed_log_snapshots_keep_the_same_view(spark):
     assert sorted(r.account_id for r in compacted.current(spark).collect()) == ["a", "b", "c"]
     snaps = spark.read.parquet(compacted.snapshots_path).select("upto").distinct().collect()
     assert sorted(r.upto for r in snaps) == [1, 3]
+
+
+def test_landing_compaction_keeps_every_row_once(spark):
+    from tillwatch.streaming.keyed_log import Landing
+
+    schema = jobs._schema("transaction_id string, account_id string, date date, amount decimal(18,2)")
+    schema = T.StructType(schema.fields + [T.StructField("bucket", T.IntegerType())])
+    landing = Landing(tempfile.mkdtemp(prefix="landing-"), schema, "bucket", compact_every=2)
+    landed = []
+    for batch_id in range(5):
+        rows = [(f"t{batch_id}{i}", f"acc{i % 3}", None, Decimal("1.00"), i % 3) for i in range(4)]
+        landed += rows
+        landing.write(batch_id, spark.createDataFrame(rows, schema))
+        assert Counter(tuple(r) for r in landing.upto(spark, batch_id).collect()) == Counter(landed)
+    touched = spark.createDataFrame([(None, None, None, None, 1)], schema)
+    assert all(r.bucket == 1 for r in landing.touching(spark, 4, touched).collect())
+    assert landing.touching(spark, 4, touched).count() == sum(1 for r in landed if r[4] == 1)
+    copies = spark.read.parquet(landing.compacted_path).select("upto").distinct().collect()
+    assert sorted(r.upto for r in copies) == [1, 3]

@@ -125,27 +125,56 @@ class Landing:
     Each batch lands under ``batch_id=N``, split by ``part`` (a column of the
     rows, with a bounded set of values such as a date or a hash bucket). A
     recompute reads only the part folders the batch touched, in every earlier
-    batch, and skips the rest.
+    batch, and skips the rest. Every ``compact_every`` batches the landing so
+    far is rewritten as one compacted copy, so a part is read from one
+    compacted folder plus the few batches after it rather than from one small
+    file per batch ever landed.
     """
 
-    def __init__(self, path: str, schema: T.StructType, part: str):
+    def __init__(self, path: str, schema: T.StructType, part: str, compact_every: int = 100):
         self.path = path.rstrip("/")
         self.schema = schema
         self.part = part
+        self.compact_every = compact_every
 
     @property
     def columns(self) -> list[str]:
         return [f.name for f in self.schema.fields]
 
+    @property
+    def compacted_path(self) -> str:
+        return f"{self.path}_compacted"
+
+    def _layout(self, extra: str) -> T.StructType:
+        data = [f for f in self.schema.fields if f.name != self.part]
+        part = [f for f in self.schema.fields if f.name == self.part]
+        return T.StructType(data + [T.StructField(extra, T.LongType())] + part)
+
     def write(self, batch_id: int, rows: DataFrame) -> None:
         write_batch(rows.select(*self.columns), f"{self.path}/{BATCH}={batch_id}", self.part)
+        if (batch_id + 1) % self.compact_every == 0:
+            spark = rows.sparkSession
+            write_batch(self.upto(spark, batch_id), f"{self.compacted_path}/{SNAPSHOT}={batch_id}", self.part)
+
+    def _compacted(self, spark: SparkSession, batch_id: int) -> tuple[DataFrame, int] | None:
+        try:
+            copies = spark.read.schema(self._layout(SNAPSHOT)).parquet(self.compacted_path)
+        except AnalysisException:
+            return None
+        copies = copies.filter(F.col(SNAPSHOT) <= batch_id)
+        latest = copies.agg(F.max(SNAPSHOT)).first()[0]
+        if latest is None:
+            return None
+        return copies.filter(F.col(SNAPSHOT) == latest).select(*self.columns), int(latest)
 
     def upto(self, spark: SparkSession, batch_id: int) -> DataFrame:
         """Everything landed by batches up to ``batch_id``."""
-        data = [f for f in self.schema.fields if f.name != self.part]
-        part = [f for f in self.schema.fields if f.name == self.part]
-        full = T.StructType(data + [T.StructField(BATCH, T.LongType())] + part)
-        return spark.read.schema(full).parquet(self.path).filter(F.col(BATCH) <= batch_id).select(*self.columns)
+        landed = spark.read.schema(self._layout(BATCH)).parquet(self.path).filter(F.col(BATCH) <= batch_id)
+        compacted = self._compacted(spark, batch_id)
+        if compacted is None:
+            return landed.select(*self.columns)
+        rows, taken = compacted
+        return rows.unionByName(landed.filter(F.col(BATCH) > taken).select(*self.columns))
 
     def batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
         """The rows landed by one batch, read back from storage."""
@@ -161,7 +190,7 @@ class Landing:
         """Landed rows up to ``batch_id`` whose part is among those of ``parts``.
 
         The part values are few (bounded by the calendar or the bucket count),
-        so they are listed and used as a partition filter on the scan.
+        so they are listed and used as a partition filter on the scans.
         """
         values = [r[0] for r in parts.select(self.part).distinct().collect()]
         return self.upto(spark, batch_id).filter(F.col(self.part).isin(values))
