@@ -139,3 +139,21 @@ def test_tables_are_never_written_over(spark):
     with pytest.raises(Exception):
         ingest.write_table(df, folder)
     assert spark.read.parquet(folder).count() == 1
+
+
+def test_load_dataset_resolves_job_outputs(spark, data_root):
+    from tillwatch.plans import cash_jobs, instrument_jobs, structuring_jobs
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    root = os.path.join(tempfile.mkdtemp(prefix="published-"), "run")
+    report_jobs.run_cash_reports(spark, data_dir, folder=root)
+    structuring_jobs.structuring_report(spark, data_dir, folder=root)
+    instrument_jobs.instrument_log(spark, data_dir, folder=root)
+    totals = cash_jobs.daily_cash_totals(spark, data_dir, folder=root)
+    assert rows_of_spark(ingest.load_dataset(spark, root, "reports")) == rows_of_spark(report_jobs.cash_reports(spark, data_dir))
+    stats = ingest.load_dataset(spark, root, "report_stats").collect()
+    assert len(stats) == 1 and stats[0].total_processed > 0
+    assert ingest.load_dataset(spark, root, "structuring").count() == structuring_jobs.structuring_report(spark, data_dir).count()
+    assert ingest.load_dataset(spark, root, "instrument_log").count() == instrument_jobs.instrument_log(spark, data_dir).count()
+    want = totals.filter("basis = 'Beneficiary' AND direction = 'Cash-In'").select("party_id", "date", "total_amount")
+    assert rows_of_spark(ingest.load_dataset(spark, root, "beneficiary_cash_in")) == rows_of_spark(want)

@@ -121,6 +121,66 @@ REVIEW_ACTIONS = T.StructType(
     ]
 )
 
+
+def _fields(*pairs) -> T.StructType:
+    return T.StructType([T.StructField(name, kind) for name, kind in pairs])
+
+
+# Published outputs.
+REPORTS = _fields(
+    ("report_id", T.StringType()),
+    ("customer_id", T.StringType()),
+    ("ctr_role", T.StringType()),
+    ("date", T.DateType()),
+    ("direction", T.StringType()),
+    ("report_amount", TOTAL),
+    ("entity_amount", TOTAL),
+    ("transaction_ids", T.ArrayType(T.StringType())),
+    ("entity_type", T.StringType()),
+    ("first_name", T.StringType()),
+    ("last_name", T.StringType()),
+    ("tin", T.StringType()),
+    ("address", T.StringType()),
+    ("city", T.StringType()),
+    ("state", T.StringType()),
+    ("zip", T.StringType()),
+    ("dob", T.DateType()),
+    ("status", T.StringType()),
+)
+REPORT_STATS = _fields(
+    ("total_processed", T.LongType()),
+    ("total_forms", T.LongType()),
+    ("total_with_ctrs", T.LongType()),
+    ("total_without_ctrs", T.LongType()),
+    ("cash_in_ctrs", T.LongType()),
+    ("cash_out_ctrs", T.LongType()),
+)
+STRUCTURING = _fields(
+    ("account_id", T.StringType()),
+    ("total_structured_amount", TOTAL),
+    ("suspicious_days_count", T.LongType()),
+    ("suspect_id", T.StringType()),
+    ("first_name", T.StringType()),
+    ("last_name", T.StringType()),
+    ("tin", T.StringType()),
+    ("address", T.StringType()),
+    ("city", T.StringType()),
+    ("state", T.StringType()),
+)
+INSTRUMENT_LOG = _fields(
+    ("transaction_id", T.StringType()),
+    ("timestamp", T.TimestampNTZType()),
+    ("amount", AMOUNT),
+    ("location_id", T.StringType()),
+    ("purchaser_id", T.StringType()),
+    ("first_name", T.StringType()),
+    ("last_name", T.StringType()),
+    ("tin", T.StringType()),
+    ("address", T.StringType()),
+    ("city", T.StringType()),
+    ("state", T.StringType()),
+)
+
 # Declared layout of each feed as it arrives.
 RAW_SCHEMAS = {
     "transactions": RAW_TRANSACTIONS,

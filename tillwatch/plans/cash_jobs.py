@@ -37,14 +37,15 @@ def attribute_to_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     return context.attributed(context.feeds(spark, data_dir))
 
 
-def daily_cash_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_cash_totals(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The aggregation job: all four daily totals from one read of the feed.
 
     Written as one table partitioned by basis and direction, whose four
-    partitions are the four daily tables; each run replaces it in full.
+    partitions are the four daily tables, under ``folder`` (a new folder of
+    the shared checkpoint folder when not given).
     """
     totals = context.daily_totals(context.feeds(spark, data_dir))
-    path = f"{run_folder(spark, 'daily_cash_totals')}/daily_totals"
+    path = f"{folder or run_folder(spark, 'daily_cash_totals')}/daily_totals"
     write_table(totals, path, ["basis", "direction"])
     schema = spark.createDataFrame([], DAILY_TOTALS).schema
     return read_table(spark, path, schema).select("basis", "party_id", "date", "direction", "total_amount")

@@ -14,11 +14,11 @@ from tillwatch.sources.storage import run_folder
 LOG = logging.getLogger("tillwatch")
 
 
-def instrument_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The instrument log job: qualifying purchases with the purchaser's identity; written in full."""
+def instrument_log(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The instrument log job: qualifying purchases with the purchaser's identity, written under ``folder``."""
     f = context.feeds(spark, data_dir)
     log = instruments.instrument_log(instruments.instrument_purchases(f.transactions), context.directory(f))
-    path = f"{run_folder(spark, 'instrument_log')}/instrument_log"
+    path = f"{folder or run_folder(spark, 'instrument_log')}/instrument_log"
     rows = write_table(log, path)
     LOG.info("instrument log: %d rows written to %s", rows, path)
     return spark.read.parquet(path)

@@ -14,8 +14,12 @@ from tillwatch.sources.storage import run_folder
 STATS = "total_processed bigint, total_forms bigint, total_with_ctrs bigint, total_without_ctrs bigint, cash_in_ctrs bigint, cash_out_ctrs bigint"
 
 
-def run_cash_reports(spark: SparkSession, data_dir: str, rules: ReportRules = ReportRules()) -> tuple[str, str]:
-    """The report job: writes the flat report table and its statistics to a new folder.
+def run_cash_reports(
+    spark: SparkSession, data_dir: str, rules: ReportRules = ReportRules(), folder: str | None = None
+) -> tuple[str, str]:
+    """The report job: writes the flat report table and its statistics under ``folder``.
+
+    Without ``folder`` the job takes a new folder of the shared checkpoint folder.
 
     The transaction feed is read once: the triggered counterparty groups are
     written first and both the reports and the statistics are derived from
@@ -25,7 +29,7 @@ def run_cash_reports(spark: SparkSession, data_dir: str, rules: ReportRules = Re
     statistics.
     """
     f = context.feeds(spark, data_dir)
-    folder = run_folder(spark, "cash_reports")
+    folder = folder or run_folder(spark, "cash_reports")
     reports_path, stats_path = f"{folder}/reports", f"{folder}/stats"
     parties = reports.parties_from_groups(context.written_groups(f, rules))
     write_table(reports.finish_reports(parties, f.exemptions, context.directory(f), rules), reports_path)

@@ -13,6 +13,7 @@ output, and a rerun after a stop writes the same tables again.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -107,41 +108,57 @@ DAILY_TOTALS = T.StructType(
     ]
 )
 
-# Datasets ``load_dataset`` resolves: name -> (folder under the root, schema, filter).
-# The four daily tables are partitions of the one daily-totals table.
+
+@dataclass(frozen=True)
+class Dataset:
+    """Where a named dataset lives under a root, and how to read it."""
+
+    folder: str
+    schema: T.StructType
+    fmt: str = "parquet"
+    daily: tuple[str, str] | None = None
+
+
+# Datasets ``load_dataset`` resolves. The four daily tables are partitions of
+# the one daily-totals table; the outputs are where the jobs write them when
+# given a folder.
 DATASETS = {
-    "transactions": ("transactions", model.TRANSACTIONS, None),
-    "customers": ("customers", model.PROFILES, None),
-    "non_customers": ("non_customers", model.PROFILES, None),
-    "accounts": ("accounts", model.ACCOUNTS, None),
-    "account_owners": ("account_owners", model.ACCOUNT_OWNERS, None),
-    "exemptions": ("exemptions", model.EXEMPTIONS, None),
-    "locations": ("locations", model.LOCATIONS, None),
-    "beneficiary_cash_in": ("daily_totals", DAILY_TOTALS, (model.BENEFICIARY, model.CASH_IN)),
-    "beneficiary_cash_out": ("daily_totals", DAILY_TOTALS, (model.BENEFICIARY, model.CASH_OUT)),
-    "conductor_cash_in": ("daily_totals", DAILY_TOTALS, (model.CONDUCTOR, model.CASH_IN)),
-    "conductor_cash_out": ("daily_totals", DAILY_TOTALS, (model.CONDUCTOR, model.CASH_OUT)),
+    "transactions": Dataset("transactions", model.TRANSACTIONS),
+    "customers": Dataset("customers", model.PROFILES),
+    "non_customers": Dataset("non_customers", model.PROFILES),
+    "accounts": Dataset("accounts", model.ACCOUNTS),
+    "account_owners": Dataset("account_owners", model.ACCOUNT_OWNERS),
+    "exemptions": Dataset("exemptions", model.EXEMPTIONS),
+    "locations": Dataset("locations", model.LOCATIONS),
+    "beneficiary_cash_in": Dataset("daily_totals", DAILY_TOTALS, daily=(model.BENEFICIARY, model.CASH_IN)),
+    "beneficiary_cash_out": Dataset("daily_totals", DAILY_TOTALS, daily=(model.BENEFICIARY, model.CASH_OUT)),
+    "conductor_cash_in": Dataset("daily_totals", DAILY_TOTALS, daily=(model.CONDUCTOR, model.CASH_IN)),
+    "conductor_cash_out": Dataset("daily_totals", DAILY_TOTALS, daily=(model.CONDUCTOR, model.CASH_OUT)),
+    "reports": Dataset("reports", model.REPORTS),
+    "report_stats": Dataset("stats", model.REPORT_STATS, fmt="json"),
+    "structuring": Dataset("structuring", model.STRUCTURING),
+    "instrument_log": Dataset("instrument_log", model.INSTRUMENT_LOG),
 }
 
 
 def load_dataset(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A canonical or aggregated table by name, with its declared types.
+    """A canonical, aggregated or output table by name, with its declared types.
 
     An unknown name is an error; a known table not yet built is empty, with its
     declared columns. A daily table reads only its own partition.
     """
     if name not in DATASETS:
         raise KeyError(f"unknown dataset: {name}")
-    folder, schema, part = DATASETS[name]
-    columns = [f.name for f in schema.fields]
-    if part is not None:
+    spec = DATASETS[name]
+    columns = [f.name for f in spec.schema.fields]
+    if spec.daily is not None:
         columns = ["party_id", "date", "total_amount"]
     try:
-        df = read_table(spark, f"{root}/{folder}", schema)
+        df = read_table(spark, f"{root}/{spec.folder}", spec.schema, fmt=spec.fmt)
     except AnalysisException:
-        return empty_frame(spark, schema).select(*columns)
-    if part is not None:
-        df = df.filter((F.col("basis") == part[0]) & (F.col("direction") == part[1]))
+        return empty_frame(spark, spec.schema).select(*columns)
+    if spec.daily is not None:
+        df = df.filter((F.col("basis") == spec.daily[0]) & (F.col("direction") == spec.daily[1]))
     return df.select(*columns)
 
 
