@@ -230,3 +230,8 @@ def test_listing_and_decided_forms_jobs(spark, data_root):
     assert {f.report_id for f in decided} == decided_ids & set(ids)
     for form in decided:
         assert form.entity_count == len(form.entities)
+
+
+def test_no_approved_form_files_nothing(spark):
+    folder = _feeds_with_names(spark)
+    assert review_jobs.approved_filings(spark, folder).count() == 0
