@@ -115,11 +115,10 @@ def mix(
     parts, depth = [ready], 0
     source = ["source", "source_size", "target", "whole"]
     while True:
-        groups = F.ceil(F.col("members") / GROUP)
         draw = f"(shiftrightunsigned(xxhash64({seed}, {depth}, s.doc_id, s.size, x.doc_id, x.size), 11) / 9007199254740992D)"
         folded = work.keep(
-            level.withColumn("members", groups)
-            .groupBy(*source, "members", F.pmod(F.xxhash64(F.lit(seed + depth), "doc_id"), groups).alias("group"))
+            level.withColumn("members", F.ceil(F.col("members") / GROUP))
+            .groupBy(*source, "members", F.pmod(F.xxhash64(F.lit(seed + depth), "doc_id"), "members").alias("group"))
             .agg(F.sort_array(F.collect_list(F.struct("size", "doc_id", "words")), asc=False).alias("items"))
             .select(*source, "members", F.expr(f"aggregate(items, {_START}, {_STEP.format(draw=draw)})").alias("fold")),
             f"level_{depth}",
