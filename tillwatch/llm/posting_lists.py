@@ -20,11 +20,11 @@ from tillwatch.llm.workspace import Workspace
 #: Vectors the centroids are fitted to, at most, and those of them around each centroid.
 SAMPLE, LEAF = 20_000, 64
 #: Links of each centroid in the graph, and centroids kept in view while walking it.
-LINKS, BEAM = 24, 48
+LINKS, BEAM = 24, 128
 #: A vector goes to lists within this ratio of its closest centroid's distance, at most so many.
-BORDER, COPIES = 1.15, 4
+BORDER, COPIES = 1.3, 8
 #: A search reads the lists within this ratio.
-REACH = 1.35
+REACH = 1.5
 #: Vectors or queries of a list that one task holds.
 BLOCK = 4096
 
