@@ -215,7 +215,7 @@ def test_forms_by_ids_and_listing(spark):
     picked = forms.forms_by_ids(reports, wanted).collect()
     assert [f.report_id for f in picked] == [ids[0]]
     assert picked[0].entities[0].ctr_role.startswith("Primary")
-    listed = [f.report_id for f in forms.list_forms(forms.assemble_forms(reports), 2).collect()]
+    listed = [f.report_id for f in forms.list_forms(reports, 2).collect()]
     assert listed == ids[:2]
 
 

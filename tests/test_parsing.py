@@ -8,8 +8,9 @@ from decimal import Decimal
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from tillwatch.functions import business_date, parse_amount, parse_timestamp
+from tillwatch.functions import business_date, is_missing, parse_amount, parse_timestamp, xml_escape
 
 TIME_SHAPE = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?")
 AMOUNT_SHAPE = re.compile(r"[0-9]+(\.[0-9]{1,2})?")
@@ -45,12 +46,12 @@ times = st.one_of(
         st.integers(0, 61),
         st.one_of(st.just(""), st.builds(lambda f: "." + f, st.text(alphabet="0123456789", min_size=1, max_size=8))),
     ),
-    st.sampled_from(["", " 2024-01-05T10:00:00", "2024-01-05 10:00:00", "03/05/2024 10:00", "2024-01-05T10:00"]),
+    st.sampled_from(["", " 2024-01-05T10:00:00", "2024-01-05 10:00:00", "03/05/2024 10:00", "2024-01-05T10:00", "2024-01-05T10:00:00\n"]),
     st.none(),
 )
 amounts = st.one_of(
     st.builds(lambda a, b: a + b, digits, st.sampled_from(["", ".", ".5", ".50", ".505", ",000", ".00"])),
-    st.sampled_from(["N/A", "$500.00", "12,000.00", "1.2.3", "", " 12", "-5.00", "99999999999999999.00"]),
+    st.sampled_from(["N/A", "$500.00", "12,000.00", "1.2.3", "", " 12", "-5.00", "99999999999999999.00", "12.50\n"]),
     st.none(),
 )
 
@@ -74,3 +75,11 @@ def test_business_date_rolls_weekends(spark):
         calendar = datetime.strptime(text[:10], "%Y-%m-%d").date()
         shift = {5: 2, 6: 1}.get(calendar.weekday(), 0)
         assert day == calendar.fromordinal(calendar.toordinal() + shift).isoformat()
+
+
+def test_blank_text_and_control_characters(spark):
+    # Made-up values with tabs, line breaks and a character that XML documents may not hold.
+    rows = spark.createDataFrame([(" \t\n",), ("a\x01 & b",), ("",), (None,)], "v string")
+    got = rows.select(is_missing(F.col("v"), True).alias("missing"), xml_escape(F.col("v")).alias("xml")).collect()
+    assert [r.missing for r in got] == [True, False, True, True]
+    assert [r.xml for r in got] == [" \t\n", "a &amp; b", "", ""]

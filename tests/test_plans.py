@@ -10,8 +10,11 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tests.oracle import rows_of_spark
+from tillwatch import model
+from tillwatch.model import ReportRules
 from tillwatch.operators import reports, review
 from tillwatch.plans import context, report_jobs
 from tillwatch.sources import ingest
@@ -31,11 +34,11 @@ def feeds(spark, data_root):
 
 def test_report_plan_scans_the_feed_once_with_pushed_filters(feeds):
     evidence = reports.evidence_rows(context.movements(feeds), feeds.account_owners, feeds.exemptions)
-    plan = _plan(reports.triggered_groups(evidence))
+    plan = _plan(evidence)
     assert len(re.findall(r"FileScan parquet[^\n]*transactions\.parquet", plan)) == 1
     assert "EqualTo(is_cash,true)" in plan
     assert "In(transaction_type, [DEPOSIT,WITHDRAWAL])" in plan
-    # The parties are read from the written groups, not from the feed again.
+    # The parties are read from written tables, not from the feed again.
     assert "transactions.parquet" not in _plan(context.parties(feeds))
 
 
@@ -86,8 +89,8 @@ def test_load_dataset_names(spark):
 
 def test_report_job_writes_reports_and_statistics(spark, data_root):
     reports_path, stats_path = report_jobs.run_cash_reports(spark, os.path.join(data_root, "sf0.001"))
-    assert spark.read.parquet(reports_path).count() > 0
-    stats = spark.read.json(stats_path).collect()
+    assert ingest.read_written(spark, reports_path, model.REPORTS).count() > 0
+    stats = ingest.read_written(spark, stats_path, model.REPORT_STATS, "json").collect()
     assert len(stats) == 1
 
 
@@ -102,8 +105,7 @@ def test_load_dataset_reads_a_daily_partition(spark, data_root):
 
 
 def test_reports_from_the_canonical_root_match_and_prune(spark, data_root):
-    from tillwatch import model
-    from tillwatch.operators import cash, reports
+    from tillwatch.operators import cash
     from tillwatch.sources.feeds import CanonicalFeeds, Feeds, entity_directory
 
     raw_dir = os.path.join(data_root, "sf0.01")
@@ -132,13 +134,47 @@ def test_alert_feed_reads_deposits_once(spark, data_root):
     assert "ReusedExchange" in final
 
 
-def test_tables_are_never_written_over(spark):
+def test_tables_are_replaced_whole_and_half_written_ones_ignored(spark):
     folder = os.path.join(tempfile.mkdtemp(prefix="tables-"), "t")
-    df = spark.createDataFrame([(1,)], "x int")
-    assert ingest.write_table(df, folder) == 1
-    with pytest.raises(Exception):
-        ingest.write_table(df, folder)
-    assert spark.read.parquet(folder).count() == 1
+    schema = T.StructType([T.StructField("x", T.IntegerType())])
+    assert ingest.read_written(spark, folder, schema).count() == 0
+    assert ingest.write_table(spark.createDataFrame([(1,)], schema), folder) == 1
+    earlier = ingest.read_written(spark, folder, schema)
+    # A table may be read while its next version is written.
+    assert ingest.write_table(earlier.unionAll(earlier), folder) == 2
+    assert earlier.count() == 1
+    # A stop in the middle of writing leaves files without a success marker.
+    spark.createDataFrame([(5,)], schema).write.parquet(f"{folder}/version=3")
+    os.rename(f"{folder}/version=3/_SUCCESS", f"{folder}/version=3/_stopped")
+    assert [r.x for r in ingest.read_written(spark, folder, schema).collect()] == [1, 1]
+    assert ingest.write_table(spark.createDataFrame([(7,)], schema), folder) == 1
+    assert [r.x for r in ingest.read_written(spark, folder, schema).collect()] == [7]
+
+
+def test_ingestion_runs_again_into_the_same_root(spark, feeds):
+    root = tempfile.mkdtemp(prefix="canonical-")
+    tables = {name: feeds.table(name) for name in ("accounts", "transactions")}
+    first = rows_of_spark(ingest.ingest_all(spark, tables, root))
+    before = rows_of_spark(ingest.load_dataset(spark, root, "transactions"))
+    assert rows_of_spark(ingest.ingest_all(spark, tables, root)) == first
+    assert rows_of_spark(ingest.load_dataset(spark, root, "transactions")) == before
+
+
+def test_report_plan_gathers_ids_for_triggers_only(feeds):
+    evidence = context.written_evidence(feeds)
+    plan = _plan(reports.triggered_groups(evidence))
+    assert "Window" not in plan
+    # Ids are collected above the join with the triggers, and no id enters the totals.
+    assert plan.index("collect_list") < plan.index("Join")
+    assert "transaction_id" not in _plan(reports.triggers(evidence))
+    assert "transaction_id" not in _plan(reports.party_keys(evidence))
+
+
+def test_statistics_follow_the_exemption_rule(spark, data_root):
+    path, stats = report_jobs.run_cash_reports(spark, os.path.join(data_root, "sf0.01"), ReportRules(honour_expiry=True))
+    _, plain = report_jobs.run_cash_reports(spark, os.path.join(data_root, "sf0.01"))
+    forms = [ingest.read_written(spark, p, model.REPORT_STATS, "json").first().total_forms for p in (stats, plain)]
+    assert forms[0] > forms[1]
 
 
 def test_load_dataset_resolves_job_outputs(spark, data_root):

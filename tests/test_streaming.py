@@ -20,10 +20,11 @@ from pyspark.sql import types as T
 
 from tests.feeds import profile, tx, write_feeds
 from tillwatch import model
-from tillwatch.plans import cash_jobs, ingest_jobs, report_jobs, structuring_jobs
+from tillwatch.plans import cash_jobs, ingest_jobs, instrument_jobs, report_jobs, stream_jobs, structuring_jobs
 from tillwatch.sources.feeds import Feeds, entity_directory
 from tillwatch.streaming import jobs
 from tillwatch.streaming.jobs import StreamPaths, transaction_stream
+from tillwatch.streaming.keyed_log import KeyedLog, Landing
 
 # Made-up feed. The second file carries late rows for earlier days and a re-sent row.
 FIRST = [
@@ -49,35 +50,74 @@ def _bag(df):
     return Counter(tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in df.collect())
 
 
+def land(rows, folder, name):
+    """One Parquet file per arrival, as the feed delivers it."""
+    columns = [f.name for f in model.RAW_TRANSACTIONS.fields]
+    os.makedirs(folder, exist_ok=True)
+    pq.write_table(pa.table({c: [r[i] for r in rows] for i, c in enumerate(columns)}), os.path.join(folder, name))
+
+
 @pytest.fixture(scope="module")
 def arrival(spark):
-    """A source folder receiving the feed as two files, and the whole feed for the batch jobs."""
-    source = tempfile.mkdtemp(prefix="arrivals-")
+    """The whole feed for the batch jobs, and the tables that don't stream."""
     whole = write_feeds(spark, transactions=FIRST + SECOND, account_owners=OWNERS, customers=PROFILES)
-    statics = write_feeds(spark, account_owners=OWNERS, customers=PROFILES)
-
-    def land(rows, name):
-        # One Parquet file per arrival, as the feed delivers it.
-        columns = [f.name for f in model.RAW_TRANSACTIONS.fields]
-        table = pa.table({c: [r[i] for r in rows] for i, c in enumerate(columns)})
-        pq.write_table(table, os.path.join(source, name))
-
-    return source, whole, Feeds(spark, statics), land
+    return whole, Feeds(spark, write_feeds(spark, account_owners=OWNERS, customers=PROFILES))
 
 
 def _run_twice(spark, arrival, start):
-    source, whole, statics, land = arrival
+    whole, statics = arrival
     paths = StreamPaths(tempfile.mkdtemp(prefix="stream-"))
-    tag = os.path.basename(paths.root)
-    land(FIRST, f"transactions-{tag}-1.parquet")
-    start(transaction_stream(spark, source, f"transactions-{tag}-*.parquet"), statics, paths)
-    land(SECOND, f"transactions-{tag}-2.parquet")
-    start(transaction_stream(spark, source, f"transactions-{tag}-*.parquet"), statics, paths)
+    feed = os.path.join(tempfile.mkdtemp(prefix="arrivals-"), "transactions.parquet")
+    land(FIRST, feed, "part-00000.parquet")
+    start(transaction_stream(spark, feed), statics, paths)
+    land(SECOND, feed, "late-arrivals.snappy.parquet")
+    start(transaction_stream(spark, feed), statics, paths)
     # Restarting with nothing new changes nothing.
-    start(transaction_stream(spark, source, f"transactions-{tag}-*.parquet"), statics, paths)
+    start(transaction_stream(spark, feed), statics, paths)
     return paths, whole
 
 
+@pytest.mark.parametrize(
+    "job,batch",
+    [
+        (stream_jobs.stream_ingest_transactions, ingest_jobs.ingest_transactions),
+        (stream_jobs.stream_daily_cash_totals, cash_jobs.daily_cash_totals),
+        (stream_jobs.stream_cash_reports, report_jobs.cash_reports),
+        (stream_jobs.stream_instrument_log, instrument_jobs.instrument_log),
+    ],
+)
+def test_jobs_read_a_folder_of_parts_and_go_on_in_their_folder(spark, job, batch):
+    data = write_feeds(spark, account_owners=OWNERS, customers=PROFILES)
+    feed, folder = os.path.join(data, "transactions.parquet"), tempfile.mkdtemp(prefix="stream-")
+    land(FIRST[:3], feed, "a.parquet")
+    land(FIRST[3:], feed, "b.parquet")
+    assert _bag(job(spark, data, folder)) == _bag(batch(spark, data))
+    land(SECOND, feed, "c.parquet")
+    assert _bag(job(spark, data, folder)) == _bag(batch(spark, data))
+
+
+def test_half_written_copies_are_ignored_and_replaced(spark):
+    schema = jobs._schema("account_id string, total_amount decimal(28,2)")
+    log = KeyedLog(tempfile.mkdtemp(prefix="log-"), ["account_id"], schema, compact_every=2)
+    landed = T.StructType([*schema.fields, T.StructField("bucket", T.IntegerType())])
+    landing = Landing(tempfile.mkdtemp(prefix="landing-"), landed, "bucket", compact_every=2)
+    rows = [[("a", Decimal("1.00"))], [("b", Decimal("2.00")), ("c", Decimal("3.00"))]]
+
+    def write(batch_id):
+        log.write(batch_id, spark.createDataFrame(rows[batch_id], schema))
+        landing.write(batch_id, spark.createDataFrame([(*r, 1) for r in rows[batch_id]], landed))
+
+    write(0)
+    # A stop in the middle of writing leaves files without a success marker.
+    for path, frame in ((log.snapshots_path, spark.createDataFrame(rows[0], schema)), (landing.compacted_path, spark.createDataFrame([(*rows[0][0], 1)], landed))):
+        frame.write.parquet(f"{path}/upto=1")
+        os.rename(f"{path}/upto=1/_SUCCESS", f"{path}/upto=1/_stopped")
+    write(1)
+    want = Counter(rows[0] + rows[1])
+    assert _bag(log.current(spark)) == want
+    assert _bag(landing.upto(spark, 1).drop("bucket")) == want
+
+
 def test_stream_report_triggers_after_restart(spark, arrival):
     paths, whole = _run_twice(spark, arrival, lambda s, f, p: jobs.stream_report_triggers(s, f.account_owners, p))
     assert _bag(jobs.triggers_log(paths).current(spark)) == _bag(cash_jobs.report_triggers(spark, whole))
@@ -123,8 +163,6 @@ def test_stream_ingest_writes_each_row_once(spark, arrival):
 
 
 def test_keyed_log_snapshots_keep_the_same_view(spark):
-    from tillwatch.streaming.keyed_log import KeyedLog
-
     schema = jobs._schema("account_id string, total_amount decimal(28,2)")
     plain = KeyedLog(tempfile.mkdtemp(prefix="log-"), ["account_id"], schema, compact_every=1000)
     compacted = KeyedLog(tempfile.mkdtemp(prefix="log-"), ["account_id"], schema, compact_every=2)
@@ -147,8 +185,6 @@ def test_keyed_log_snapshots_keep_the_same_view(spark):
 
 
 def test_landing_compaction_keeps_every_row_once(spark):
-    from tillwatch.streaming.keyed_log import Landing
-
     schema = jobs._schema("transaction_id string, account_id string, date date, amount decimal(18,2)")
     schema = T.StructType(schema.fields + [T.StructField("bucket", T.IntegerType())])
     landing = Landing(tempfile.mkdtemp(prefix="landing-"), schema, "bucket", compact_every=2)

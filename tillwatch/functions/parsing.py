@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from tillwatch.model import AMOUNT
 
 # ISO local time with a 'T', optionally with one to six fraction digits.
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 # Plain decimal text: digits, optionally a point and one or two decimals.
-AMOUNT_PATTERN = r"^[0-9]+(\.[0-9]{1,2})?$"
+AMOUNT_PATTERN = r"^[0-9]+(\.[0-9]{1,2})?\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -10,12 +10,15 @@ def is_missing(c: Column, blank_counts: bool = False) -> Column:
     """Null, or with ``blank_counts`` also empty or only white space."""
     if not blank_counts:
         return c.isNull()
-    return c.isNull() | (F.trim(c) == F.lit(""))
+    return c.isNull() | ~c.rlike(r"\S")
 
 
 def xml_escape(c: Column) -> Column:
-    """Escape ``&`` first, then ``<`` and ``>``; null becomes empty text."""
-    text = F.coalesce(c.cast("string"), F.lit(""))
+    """Escape ``&`` first, then ``<`` and ``>``; null becomes empty text.
+
+    Control characters that no XML document may hold are left out.
+    """
+    text = F.regexp_replace(F.coalesce(c.cast("string"), F.lit("")), r"[\x00-\x08\x0B\x0C\x0E-\x1F\uFFFE\uFFFF]", "")
     text = F.replace(text, F.lit("&"), F.lit("&amp;"))
     text = F.replace(text, F.lit("<"), F.lit("&lt;"))
     return F.replace(text, F.lit(">"), F.lit("&gt;"))

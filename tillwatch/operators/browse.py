@@ -9,12 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch import model
 
+def reported_citations(cited: DataFrame, exemptions: DataFrame, directory: DataFrame) -> DataFrame:
+    """Citations (``reports.cited_transactions``) of the parties that reports name.
 
-def evidence_ids(reports: DataFrame) -> DataFrame:
-    """The distinct transaction ids cited on any report."""
-    return reports.select(F.explode("transaction_ids").alias("transaction_id")).distinct()
+    Exempt and unidentified parties drop out as they do from the reports, and a
+    party with several profile rows is listed as often.
+    """
+    kept = cited.join(exemptions.select("customer_id"), "customer_id", "left_anti")
+    return kept.join(directory.select("customer_id"), "customer_id")
 
 
 def transactions_by_ids(tx: DataFrame, ids: DataFrame) -> DataFrame:
@@ -22,11 +25,8 @@ def transactions_by_ids(tx: DataFrame, ids: DataFrame) -> DataFrame:
     return tx.join(ids.select("transaction_id"), "transaction_id", "left_semi")
 
 
-def hydrate_evidence(reports: DataFrame, tx: DataFrame) -> DataFrame:
-    """Each party's evidence ids expanded into transaction details, each id once per party row."""
-    cited = reports.select(
-        "report_id", "customer_id", "ctr_role", F.explode(F.array_distinct("transaction_ids")).alias("transaction_id")
-    )
+def hydrate_evidence(cited: DataFrame, tx: DataFrame) -> DataFrame:
+    """Each party's citations with transaction details, each id once per party row."""
     details = tx.select("transaction_id", "timestamp", "transaction_type", "account_id", "location_id", "amount")
     return cited.join(details, "transaction_id").select(
         "report_id",
@@ -130,7 +130,3 @@ def customer_compliance_profile(
         profile = profile.join(part, "customer_id", "left")
     counts = ["accounts_owned", "reports_named", "structuring_alerts", "instruments_bought"]
     return profile.select("customer_id", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts])
-
-
-def canonical_columns() -> list[str]:
-    return [f.name for f in model.TRANSACTIONS.fields]

@@ -5,22 +5,16 @@ threshold. Its primary party is the subject of the total; every counterparty in
 its evidence (the conductors on a beneficiary's report, the owners on a
 conductor's) is a secondary party with its own sum and transaction ids.
 
-Plan, per ``report_parties``:
-
-1. Long-form evidence rows (``cash.party_rows``), one per basis.
-2. One aggregate by trigger key and counterparty: partial sums and id lists are
-   combined map-side, so a busy courier's day is spread over as many groups as
-   it has counterparties.
-3. A window over the trigger key adds the report total to each counterparty
-   group and keeps the groups above the threshold; ids are flattened into the
-   primary's list only for those, never for the many totals below the limit.
-4. Each group is one secondary row; one aggregate per trigger gathers the
-   primary's ids.
+Totals come first and ids last. Movements joined to their owners are written once
+as long-form evidence; sums per trigger key, with partial sums in each task, find
+the few totals above the threshold; only the evidence behind those is joined back
+and has its ids gathered, per counterparty and then for the primary party. A busy
+courier's day is split by the join and never meets in one task as single rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch import model
@@ -70,20 +64,62 @@ def evidence_rows(
     return rows
 
 
+def triggers(evidence: DataFrame, rules: ReportRules = ReportRules()) -> DataFrame:
+    """Trigger keys whose total exceeds the threshold, with their ``report_amount``."""
+    counted = evidence.filter(F.col("kind") != COUNTERPARTY_ONLY)
+    totals = counted.groupBy(*TOTAL_KEY).agg(F.sum("amount").cast(model.TOTAL).alias("report_amount"))
+    return totals.filter(F.col("report_amount") > F.lit(rules.threshold))
+
+
+def triggered_evidence(evidence: DataFrame, rules: ReportRules = ReportRules()) -> DataFrame:
+    """The evidence rows behind every trigger, with its ``report_amount``.
+
+    ``evidence`` is read twice and best comes from a written table.
+    """
+    return evidence.join(triggers(evidence, rules), TOTAL_KEY)
+
+
 def triggered_groups(evidence: DataFrame, rules: ReportRules = ReportRules()) -> DataFrame:
-    """Counterparty groups of the evidence whose trigger key exceeds the threshold.
+    """Triggered evidence by counterparty: one row per trigger key, counterparty and kind.
 
-    One row per trigger key, counterparty and kind, with ``amount`` (the
-    group's sum), ``ids`` and ``report_amount`` (the trigger's total).
+    ``amount`` is the group's sum and ``ids`` its transactions.
     """
-    groups = evidence.groupBy(*TOTAL_KEY, "counterparty_id", "kind").agg(
+    return triggered_evidence(evidence, rules).groupBy(*TOTAL_KEY, "report_amount", "counterparty_id", "kind").agg(
         F.sum("amount").alias("amount"), F.collect_list("transaction_id").alias("ids")
     )
-    counted = F.when(F.col("kind") != COUNTERPARTY_ONLY, F.col("amount"))
-    total = F.sum(counted).over(Window.partitionBy(*TOTAL_KEY))
-    return groups.withColumn("report_amount", total.cast(model.TOTAL)).filter(
-        F.col("report_amount") > F.lit(rules.threshold)
+
+
+def cited_transactions(evidence: DataFrame, rules: ReportRules = ReportRules()) -> DataFrame:
+    """Each party of each report with the transactions it is cited with, one row per id.
+
+    The long form of the id lists in ``report_parties``: ``report_id, customer_id,
+    ctr_role, date, transaction_id``.
+    """
+    rows = _with_report_id(triggered_evidence(evidence, rules))
+    sides = F.array(
+        F.struct(F.col("party_id").alias("customer_id"), primary_role().alias("ctr_role"), F.lit(COUNTERPARTY_ONLY).alias("unless")),
+        F.struct(F.col("counterparty_id").alias("customer_id"), secondary_role().alias("ctr_role"), F.lit(TOTAL_ONLY).alias("unless")),
     )
+    cited = rows.select("report_id", "date", "transaction_id", "kind", F.inline(sides)).filter(F.col("kind") != F.col("unless"))
+    return cited.select("report_id", "customer_id", "ctr_role", "date", "transaction_id").distinct()
+
+
+def party_keys(evidence: DataFrame, rules: ReportRules = ReportRules()) -> DataFrame:
+    """Who is named on which report, without amounts or ids: ``report_id, customer_id, date, direction``."""
+    rows = _with_report_id(triggered_evidence(evidence, rules))
+    named = F.when(F.col("kind") == BOTH, F.array("party_id", "counterparty_id")).when(F.col("kind") == TOTAL_ONLY, F.array("party_id"))
+    named = F.explode(F.coalesce(named, F.array("counterparty_id"))).alias("customer_id")
+    return rows.select("report_id", "date", "direction", named).distinct()
+
+
+def primary_role() -> Column:
+    """The role of the party whose total opened the report."""
+    return F.when(F.col("basis") == model.BENEFICIARY, model.PRIMARY_BENEFICIARY).otherwise(model.PRIMARY_CONDUCTOR)
+
+
+def secondary_role() -> Column:
+    """The role of the other parties in its evidence."""
+    return F.when(F.col("basis") == model.BENEFICIARY, model.SECONDARY_CONDUCTOR).otherwise(model.SECONDARY_BENEFICIARY)
 
 
 def _with_report_id(df: DataFrame) -> DataFrame:
@@ -120,7 +156,6 @@ def parties_from_groups(groups: DataFrame) -> DataFrame:
     holds its counterparties in one row. Best fed from a written groups table,
     which both branches then read instead of recomputing the groups.
     """
-    is_beneficiary = F.col("basis") == model.BENEFICIARY
     primary = (
         groups.filter(F.col("kind") != COUNTERPARTY_ONLY)
         .groupBy(*TOTAL_KEY, "report_amount")
@@ -128,7 +163,7 @@ def parties_from_groups(groups: DataFrame) -> DataFrame:
         .select(
             *TOTAL_KEY,
             F.col("party_id").alias("customer_id"),
-            F.when(is_beneficiary, F.lit(model.PRIMARY_BENEFICIARY)).otherwise(F.lit(model.PRIMARY_CONDUCTOR)).alias("ctr_role"),
+            primary_role().alias("ctr_role"),
             "report_amount",
             F.col("report_amount").alias("entity_amount"),
             "transaction_ids",
@@ -137,7 +172,7 @@ def parties_from_groups(groups: DataFrame) -> DataFrame:
     secondary = groups.filter(F.col("kind") != TOTAL_ONLY).select(
         *TOTAL_KEY,
         F.col("counterparty_id").alias("customer_id"),
-        F.when(is_beneficiary, F.lit(model.SECONDARY_CONDUCTOR)).otherwise(F.lit(model.SECONDARY_BENEFICIARY)).alias("ctr_role"),
+        secondary_role().alias("ctr_role"),
         "report_amount",
         F.col("amount").alias("entity_amount"),
         F.array_sort("ids").alias("transaction_ids"),
@@ -145,20 +180,14 @@ def parties_from_groups(groups: DataFrame) -> DataFrame:
     return _with_report_id(primary.unionByName(secondary)).select(*model.PARTY_COLUMNS)
 
 
-def trigger_evidence(
-    movements: DataFrame, owners: DataFrame, exemptions: DataFrame, rules: ReportRules = ReportRules()
-) -> DataFrame:
+def trigger_evidence(evidence: DataFrame, rules: ReportRules = ReportRules()) -> DataFrame:
     """The evidence of each trigger in long form, one row per movement and owner row.
 
     Suited to parties too busy for one id list: nothing is collected, the
     trigger keys are joined back to the evidence rows.
     """
-    evidence = evidence_rows(movements, owners, exemptions, rules).filter(F.col("kind") != COUNTERPARTY_ONLY)
-    totals = evidence.groupBy(*TOTAL_KEY).agg(F.sum("amount").alias("report_amount"))
-    triggers = _with_report_id(totals.filter(F.col("report_amount") > F.lit(rules.threshold)))
-    return evidence.join(triggers.select(*TOTAL_KEY, "report_id"), TOTAL_KEY).select(
-        "report_id", "transaction_id", "counterparty_id", "amount"
-    )
+    rows = triggered_evidence(evidence.filter(F.col("kind") != COUNTERPARTY_ONLY), rules)
+    return _with_report_id(rows).select("report_id", "transaction_id", "counterparty_id", "amount")
 
 
 def exemption_windows(exemptions: DataFrame) -> DataFrame:
@@ -230,14 +259,20 @@ def sort_reports(reports: DataFrame) -> DataFrame:
     return reports.orderBy("customer_id", "ctr_role")
 
 
-def report_stats(parties: DataFrame, exemptions: DataFrame, directory: DataFrame, approximate: bool = False) -> DataFrame:
+def report_stats(
+    parties: DataFrame,
+    exemptions: DataFrame,
+    directory: DataFrame,
+    rules: ReportRules = ReportRules(),
+    approximate: bool = False,
+) -> DataFrame:
     """Summary statistics of the report job as one row.
 
-    Counted over the party rows left after exemptions and before identity
-    matching; a null party counts as one value. The directory is only counted,
+    Counted over the party rows (or ``party_keys``) left after exemptions and
+    before identity matching; a null party counts as one value. The directory is only counted,
     as a scalar subquery, so its rows never enter the distinct-count shuffle.
     """
-    kept = drop_exempt(parties, exemptions).select("report_id", F.struct("customer_id").alias("party"), "direction")
+    kept = drop_exempt(parties, exemptions, rules.honour_expiry).select("report_id", F.struct("customer_id").alias("party"), "direction")
     if approximate:
         def distinct(c):
             return F.approx_count_distinct(c, 0.01)

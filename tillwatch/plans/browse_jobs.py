@@ -6,21 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch import model
-from tillwatch.operators import browse, instruments, structuring
+from tillwatch.operators import browse, instruments, reports, structuring
 from tillwatch.plans import context
-from tillwatch.sources.feeds import typed_columns
+from tillwatch.sources.feeds import Feeds, typed_columns
+
+
+def _citations(f: Feeds) -> DataFrame:
+    return browse.reported_citations(reports.cited_transactions(context.written_evidence(f)), f.exemptions, context.directory(f))
 
 
 def transactions_by_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions cited as evidence on any report, cash or not."""
     f = context.feeds(spark, data_dir)
-    return browse.transactions_by_ids(f.transactions, browse.evidence_ids(context.flat_reports(f)))
+    return browse.transactions_by_ids(f.transactions, _citations(f))
 
 
 def hydrate_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every report party's evidence ids expanded into transaction details."""
     f = context.feeds(spark, data_dir)
-    return browse.hydrate_evidence(context.flat_reports(f), f.transactions)
+    return browse.hydrate_evidence(_citations(f), f.transactions)
 
 
 def accounts_by_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +43,7 @@ def paginate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page 3 (of 50 rows) of the typed transaction feed in id order.
 
     Rows are ordered by their raw text (id first, then the other columns) and
-    shown with their typed values. A top-k with offset needs no spreading.
+    shown with their typed values.
     """
     raw = context.feeds(spark, data_dir).table("transactions")
     both = raw.select(*[F.col(c).alias(f"raw_{c}") for c in raw.columns], *typed_columns())

@@ -8,12 +8,9 @@ from pyspark.sql import functions as F
 from tillwatch import model
 from tillwatch.operators import cash
 from tillwatch.plans import context
-from tillwatch.sources.feeds import read_table
-from tillwatch.sources.ingest import write_table
+from tillwatch.sources.ingest import DAILY_TOTALS, read_written, write_table
 from tillwatch.sources.storage import run_folder
 
-DAILY_TOTALS = "basis string, party_id string, date date, direction string, total_amount decimal(28,2)"
-
 
 def cash_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cash transactions of the typed feed."""
@@ -47,8 +44,7 @@ def daily_cash_totals(spark: SparkSession, data_dir: str, folder: str | None = N
     totals = context.daily_totals(context.feeds(spark, data_dir))
     path = f"{folder or run_folder(spark, 'daily_cash_totals')}/daily_totals"
     write_table(totals, path, ["basis", "direction"])
-    schema = spark.createDataFrame([], DAILY_TOTALS).schema
-    return read_table(spark, path, schema).select("basis", "party_id", "date", "direction", "total_amount")
+    return read_written(spark, path, DAILY_TOTALS).select("basis", "party_id", "date", "direction", "total_amount")
 
 
 def _one_total(spark: SparkSession, data_dir: str, basis: str, direction: str) -> DataFrame:

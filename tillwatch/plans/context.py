@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.model import ReportRules
 from tillwatch.operators import cash, reports
 from tillwatch.sources.feeds import Feeds, entity_directory
-from tillwatch.sources.ingest import write_table
+from tillwatch.sources.ingest import read_written, write_table
 from tillwatch.sources.storage import run_folder
 
 
@@ -31,17 +31,26 @@ def daily_totals(f: Feeds) -> DataFrame:
     return cash.daily_cash_totals(attributed(f))
 
 
-def written_groups(f: Feeds, rules: ReportRules = ReportRules()) -> DataFrame:
-    """The triggered counterparty groups, written once to a new folder and read back."""
-    evidence = reports.evidence_rows(movements(f), f.account_owners, f.exemptions, rules)
-    path = f"{run_folder(f.spark, 'report_groups')}/groups"
-    write_table(reports.triggered_groups(evidence, rules), path)
-    return f.spark.read.parquet(path)
+def written(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once to a new folder and read back, for plans that read it more than once."""
+    path = run_folder(df.sparkSession, job)
+    write_table(df, path)
+    return read_written(df.sparkSession, path, df.schema)
+
+
+def written_evidence(f: Feeds, rules: ReportRules = ReportRules()) -> DataFrame:
+    """The cash movements with owners and conductors in long form, from one scan of the feed."""
+    return written(reports.evidence_rows(movements(f), f.account_owners, f.exemptions, rules), "evidence")
+
+
+def written_groups(evidence: DataFrame, rules: ReportRules = ReportRules()) -> DataFrame:
+    """The triggered counterparty groups, which give both the primary and the secondary rows."""
+    return written(reports.triggered_groups(evidence, rules), "report_groups")
 
 
 def parties(f: Feeds, rules: ReportRules = ReportRules()) -> DataFrame:
-    """Report parties from written groups: one scan of the feed, nothing gathered but primary ids."""
-    return reports.parties_from_groups(written_groups(f, rules))
+    """Report parties from one scan of the feed, with ids gathered for triggers only."""
+    return reports.parties_from_groups(written_groups(written_evidence(f, rules), rules))
 
 
 def flat_reports(f: Feeds, rules: ReportRules = ReportRules()) -> DataFrame:

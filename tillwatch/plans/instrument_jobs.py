@@ -6,9 +6,10 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch import model
 from tillwatch.operators import instruments
 from tillwatch.plans import context
-from tillwatch.sources.ingest import write_table
+from tillwatch.sources.ingest import read_written, write_table
 from tillwatch.sources.storage import run_folder
 
 LOG = logging.getLogger("tillwatch")
@@ -21,7 +22,7 @@ def instrument_log(spark: SparkSession, data_dir: str, folder: str | None = None
     path = f"{folder or run_folder(spark, 'instrument_log')}/instrument_log"
     rows = write_table(log, path)
     LOG.info("instrument log: %d rows written to %s", rows, path)
-    return spark.read.parquet(path)
+    return read_written(spark, path, model.INSTRUMENT_LOG)
 
 
 def unreported_large_instruments(spark: SparkSession, data_dir: str) -> DataFrame:

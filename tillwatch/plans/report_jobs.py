@@ -8,11 +8,9 @@ from tillwatch import model
 from tillwatch.model import ReportRules
 from tillwatch.operators import forms, reports
 from tillwatch.plans import context
-from tillwatch.sources.ingest import write_json_object, write_table
+from tillwatch.sources.ingest import read_written, write_json_object, write_table
 from tillwatch.sources.storage import run_folder
 
-STATS = "total_processed bigint, total_forms bigint, total_with_ctrs bigint, total_without_ctrs bigint, cash_in_ctrs bigint, cash_out_ctrs bigint"
-
 
 def run_cash_reports(
     spark: SparkSession, data_dir: str, rules: ReportRules = ReportRules(), folder: str | None = None
@@ -21,26 +19,26 @@ def run_cash_reports(
 
     Without ``folder`` the job takes a new folder of the shared checkpoint folder.
 
-    The transaction feed is read once: the triggered counterparty groups are
-    written first and both the reports and the statistics are derived from
-    that table, which also cuts the lineage a lost executor would otherwise
-    recompute. Report ids derive from the trigger key, so a rerun after a stop
+    The transaction feed is read once: the evidence is written first and both
+    the reports and the statistics are derived from that table, which also cuts
+    the lineage a lost executor would otherwise recompute. Report ids derive from the trigger key, so a rerun after a stop
     gives the same rows. Returns the paths of the report table and the
     statistics.
     """
     f = context.feeds(spark, data_dir)
     folder = folder or run_folder(spark, "cash_reports")
     reports_path, stats_path = f"{folder}/reports", f"{folder}/stats"
-    parties = reports.parties_from_groups(context.written_groups(f, rules))
+    evidence = context.written_evidence(f, rules)
+    parties = reports.parties_from_groups(context.written_groups(evidence, rules))
     write_table(reports.finish_reports(parties, f.exemptions, context.directory(f), rules), reports_path)
-    write_json_object(reports.report_stats(parties, f.exemptions, context.directory(f)), stats_path)
+    write_json_object(reports.report_stats(reports.party_keys(evidence, rules), f.exemptions, context.directory(f), rules), stats_path)
     return reports_path, stats_path
 
 
 def reports_table(spark: SparkSession, data_dir: str, rules: ReportRules = ReportRules()) -> DataFrame:
     """Runs the report job and returns its written table."""
     path, _ = run_cash_reports(spark, data_dir, rules)
-    return spark.read.parquet(path).select(*model.REPORT_COLUMNS)
+    return read_written(spark, path, model.REPORTS)
 
 
 def written_reports(spark: SparkSession, data_dir: str, rules: ReportRules = ReportRules()) -> DataFrame:
@@ -50,9 +48,7 @@ def written_reports(spark: SparkSession, data_dir: str, rules: ReportRules = Rep
     transaction feed is scanned once however often the reports are read.
     """
     f = context.feeds(spark, data_dir)
-    path = f"{run_folder(spark, 'reports')}/reports"
-    write_table(context.flat_reports(f, rules), path)
-    return spark.read.parquet(path).select(*model.REPORT_COLUMNS)
+    return context.written(context.flat_reports(f, rules), "reports")
 
 
 def cash_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,14 +80,14 @@ def report_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report job's statistics, written as one JSON object and read back."""
     f = context.feeds(spark, data_dir)
     path = f"{run_folder(spark, 'report_stats')}/stats"
-    write_json_object(reports.report_stats(context.parties(f), f.exemptions, context.directory(f)), path)
-    return spark.read.schema(STATS).json(path)
+    write_json_object(reports.report_stats(reports.party_keys(context.written_evidence(f)), f.exemptions, context.directory(f)), path)
+    return read_written(spark, path, model.REPORT_STATS, "json")
 
 
 def report_stats_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statistics with approximate distinct counts (about 1% standard error)."""
     f = context.feeds(spark, data_dir)
-    return reports.report_stats(context.parties(f), f.exemptions, context.directory(f), approximate=True)
+    return reports.report_stats(reports.party_keys(context.written_evidence(f)), f.exemptions, context.directory(f), approximate=True)
 
 
 def report_parties(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +98,7 @@ def report_parties(spark: SparkSession, data_dir: str) -> DataFrame:
 def trigger_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions behind each trigger, in long form."""
     f = context.feeds(spark, data_dir)
-    return reports.trigger_evidence(context.movements(f), f.account_owners, f.exemptions)
+    return reports.trigger_evidence(context.written_evidence(f))
 
 
 def entity_directory(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from tillwatch import model
 from tillwatch.functions import parse_amount, parse_timestamp
+from tillwatch.sources.storage import latest_version
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
@@ -58,27 +59,6 @@ def typed_transactions(raw: DataFrame) -> DataFrame:
     return raw.select(*typed_columns())
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Spreads a scan that splits into fewer partitions than the session has cores.
-
-    A feed delivered as a few large files with one row group each would
-    otherwise be parsed, joined and pre-aggregated by a few tasks. Large feeds
-    split into many more partitions than cores and pass through unchanged.
-    Filters and column pruning still reach the scan below the repartition.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # A remote (Spark Connect) session plans on the server; leave the scan as it is.
-        return df
-    if splits < cores:
-        # Hashing the row id spreads evenly and, unlike round-robin, needs no
-        # local sort to give the same split when a lost task is re-run.
-        return df.repartition(cores, key)
-    return df
-
-
 def feed_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
@@ -100,7 +80,7 @@ class Feeds:
 
     @property
     def raw_transactions(self) -> DataFrame:
-        return spread(self.table("transactions"), "transaction_id")
+        return self.table("transactions")
 
     @property
     def transactions(self) -> DataFrame:
@@ -159,7 +139,10 @@ class CanonicalFeeds(Feeds):
 
     def table(self, name: str) -> DataFrame:
         if name in model.INGESTED_FEEDS:
-            df = read_table(self.spark, f"{self.root.rstrip('/')}/{name}", CANONICAL_SCHEMAS[name])
+            version = latest_version(self.spark, f"{self.root.rstrip('/')}/{name}")
+            if version is None:
+                raise FileNotFoundError(f"{self.root} holds no complete table {name}")
+            df = read_table(self.spark, version, CANONICAL_SCHEMAS[name])
             return df.select(*[f.name for f in CANONICAL_SCHEMAS[name].fields])
         return read_table(self.spark, feed_path(self.review_root or self.root, name), model.RAW_SCHEMAS[name])
 
@@ -169,21 +152,9 @@ class CanonicalFeeds(Feeds):
 
     @property
     def transactions(self) -> DataFrame:
-        return spread(self.table("transactions"), "transaction_id")
+        return self.table("transactions")
 
 
 def entity_directory(customers: DataFrame, non_customers: DataFrame) -> DataFrame:
     """Customers and non-customers stacked by column name; repeats kept."""
     return customers.unionByName(non_customers, allowMissingColumns=True)
-
-
-def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
-def with_nulls_as(df: DataFrame, value: str = "") -> DataFrame:
-    """Missing text shown as ``value``; columns of other types are untouched."""
-    strings = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
-    return df.select(
-        *[F.coalesce(F.col(c), F.lit(value)).alias(c) if c in strings else F.col(c) for c in df.columns]
-    )

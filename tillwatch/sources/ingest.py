@@ -4,10 +4,9 @@ Feeds are read with declared schemas (``tillwatch.model.RAW_SCHEMAS``), so ZIP
 codes stay text and nothing is inferred. Transactions are typed with strict
 parsing and written partitioned by the cash flag, which every report job
 filters on first; rows whose time or amount does not parse are also set aside
-in a quarantine table with the reason. Each run writes complete tables to a new
-folder and never writes into an existing one, so a table is replaced in full by
-pointing readers at the new folder; the commit protocol only publishes complete
-output, and a rerun after a stop writes the same tables again.
+in a quarantine table with the reason. Each run adds a version to a table and
+readers take the latest complete one, so a table is replaced in full, also while it
+is read, and a rerun after a stop gives the same tables.
 """
 
 from __future__ import annotations
@@ -18,15 +17,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from tillwatch import model
 from tillwatch.functions import parse_amount, parse_timestamp
-from tillwatch.sources.feeds import empty_frame, read_table, typed_transactions
+from tillwatch.sources.feeds import read_table, typed_transactions
+from tillwatch.sources.storage import latest_version, next_version
 
 TRANSACTION_COLUMNS = [f.name for f in model.TRANSACTIONS.fields]
 
 
+QUARANTINE = T.StructType([T.StructField(c, T.StringType()) for c in ("transaction_id", "raw_timestamp", "raw_amount", "reason")])
+
+
 def quarantine(raw: DataFrame) -> DataFrame:
     """Feed rows whose timestamp or amount is null or does not parse, with the reason.
 
@@ -49,19 +51,27 @@ def quarantine(raw: DataFrame) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
-    """Writes a new Parquet table at ``path`` and returns the rows written.
+    """Writes a new version of the Parquet table at ``path`` and returns the rows written.
 
-    The path must not exist yet: nothing already stored is ever overwritten.
-    The row count is observed during the write itself, not by a second job.
+    Earlier versions stay for jobs that still read them. The row count is
+    observed during the write itself, not by a second job.
     """
     obs = Observation()
     writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.parquet(next_version(df.sparkSession, path))
     return int(obs.get["rows"])
 
 
+def read_written(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
+    """The latest complete version of a table; empty, with its columns, if there is none yet."""
+    version = latest_version(spark, path)
+    if version is None:
+        return spark.createDataFrame([], schema)
+    return read_table(spark, version, schema, fmt=fmt).select(*[f.name for f in schema.fields])
+
+
 def read_canonical_transactions(spark: SparkSession, path: str) -> DataFrame:
     """The canonical transactions table, columns in declared order (the cash flag from its partitions)."""
     return read_table(spark, path, model.TRANSACTIONS).select(*TRANSACTION_COLUMNS)
@@ -153,10 +163,7 @@ def load_dataset(spark: SparkSession, root: str, name: str) -> DataFrame:
     columns = [f.name for f in spec.schema.fields]
     if spec.daily is not None:
         columns = ["party_id", "date", "total_amount"]
-    try:
-        df = read_table(spark, f"{root}/{spec.folder}", spec.schema, fmt=spec.fmt)
-    except AnalysisException:
-        return empty_frame(spark, spec.schema).select(*columns)
+    df = read_written(spark, f"{root}/{spec.folder}", spec.schema, spec.fmt)
     if spec.daily is not None:
         df = df.filter((F.col("basis") == spec.daily[0]) & (F.col("direction") == spec.daily[1]))
     return df.select(*columns)
@@ -172,5 +179,5 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_json_object(df: DataFrame, path: str) -> None:
-    """Writes a one-row frame as a single JSON object file at a new ``path``."""
-    df.coalesce(1).write.mode("errorifexists").json(path)
+    """Writes a one-row frame as a single JSON object, a new version of the table at ``path``."""
+    df.coalesce(1).write.mode("errorifexists").json(next_version(df.sparkSession, path))

@@ -2,8 +2,9 @@
 
 Outputs go under the shared folder the cluster names in ``spark.checkpoint.dir``,
 so every executor can read what another wrote and a job survives the loss of
-any one machine. Each run writes to a fresh sub-folder and never over a path it
-is reading.
+any one machine. A table is a folder of versions: each write adds one, and readers
+take the latest that was committed, so a table can be replaced while it is read and
+what a stopped run left behind is never seen.
 """
 
 from __future__ import annotations
@@ -39,3 +40,23 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unused folder for one run of ``job``."""
     return f"{shared_root(spark)}/tillwatch/{job}/{uuid.uuid4().hex}"
+
+
+def committed_numbers(spark: SparkSession, path: str, name: str) -> list[int]:
+    """The numbers n, ascending, of folders ``<path>/<name>=<n>`` whose write committed."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{name}=*/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks) or []
+    return sorted(int(mark.getPath().getParent().getName().partition("=")[2]) for mark in found)
+
+
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    """The folder of the latest complete version of the table at ``path``; None if there is none."""
+    versions = committed_numbers(spark, path, "version")
+    return f"{path}/version={versions[-1]}" if versions else None
+
+
+def next_version(spark: SparkSession, path: str) -> str:
+    """A folder for a new version of the table at ``path``, past all that exist, complete or not."""
+    every = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/version=*")
+    found = every.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(every) or []
+    return f"{path}/version={1 + max((int(v.getPath().getName().partition('=')[2]) for v in found), default=0)}"

@@ -29,7 +29,7 @@ from tillwatch import model
 from tillwatch.model import ReportRules, StructuringRules
 from tillwatch.functions import report_id
 from tillwatch.operators import cash, instruments, reports, structuring
-from tillwatch.sources.feeds import typed_transactions
+from tillwatch.sources.feeds import read_table, typed_transactions
 from tillwatch.sources.ingest import quarantine
 from tillwatch.streaming.keyed_log import KeyedLog, Landing, write_batch
 
@@ -53,14 +53,18 @@ class StreamPaths:
         return f"{self.root}/output"
 
 
-def transaction_stream(spark: SparkSession, folder: str, pattern: str = "transactions.parquet", files_per_batch: int = 1) -> DataFrame:
-    """The raw transaction feed as a stream of arriving files, with its declared schema."""
-    return (
-        spark.readStream.schema(model.RAW_TRANSACTIONS)
-        .option("pathGlobFilter", pattern)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+def transaction_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """The raw transaction feed at ``path`` as a stream, with its declared schema.
+
+    The feed is a file or a folder of files with any names, which may get more
+    files at any time. A micro-batch takes all files that are new, or at most
+    ``files_per_batch`` of them.
+    """
+    reader = spark.readStream.schema(model.RAW_TRANSACTIONS)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    # Only a pattern may stand for a single file as well as for a folder.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def _run(writer) -> None:
@@ -327,9 +331,12 @@ def stream_cash_reports(
         # batch touched are read back from the landing.
         history = landing.touching(spark, batch_id, fresh)
         evidence = reports.evidence_rows(history, owners, exemptions, rules).join(touched, cash.TOTAL_KEY, "left_semi")
-        groups_path = f"{paths.root}/groups/batch_id={batch_id}"
-        write_batch(reports.triggered_groups(evidence, rules), groups_path)
-        parties = reports.parties_from_groups(spark.read.parquet(groups_path))
+        evidence_path, groups_path = (f"{paths.root}/{name}/batch_id={batch_id}" for name in ("evidence", "groups"))
+        write_batch(evidence, evidence_path)
+        evidence = read_table(spark, evidence_path, evidence.schema)
+        groups = reports.triggered_groups(evidence, rules)
+        write_batch(groups, groups_path)
+        parties = reports.parties_from_groups(read_table(spark, groups_path, groups.schema))
         rebuilt = reports.finish_reports(parties, exemptions, directory, rules)
         touched_ids = touched.select(
             report_id(F.col("basis"), F.col("direction"), F.col("date"), F.col("party_id")).alias("report_id")

@@ -14,22 +14,45 @@ same batch left half-written is replaced. The log is exactly-once in effect.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
+
+from tillwatch.sources.feeds import read_table
+from tillwatch.sources.storage import committed_numbers
 
 PRESENT = "_present"
 BATCH = "batch_id"
+SNAPSHOT = "upto"
 
 
 def committed(spark: SparkSession, path: str) -> bool:
     """Whether a write to ``path`` committed (its success marker exists)."""
-    try:
-        spark.read.text(f"{path}/_SUCCESS").limit(1).collect()
-    except AnalysisException:
-        return False
-    return True
+    mark = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return mark.getFileSystem(spark._jsc.hadoopConfiguration()).exists(mark)
+
+
+def committed_since(
+    spark: SparkSession, path: str, copies: str, schema: T.StructType, upto: int | None
+) -> tuple[DataFrame | None, int, DataFrame | None]:
+    """What to read for the state after batch ``upto`` (default: the last one).
+
+    Returns the latest complete copy below ``copies`` with its number (None and -1
+    if there is none) and the complete batches after it, with their ``batch_id``.
+    What a stopped run left half-written is never read.
+    """
+    def numbers(where: str, name: str, after: int) -> list[int]:
+        return [n for n in committed_numbers(spark, where, name) if n > after and (upto is None or n <= upto)]
+
+    taken = max(numbers(copies, SNAPSHOT, -1), default=-1)
+    batches = numbers(path, BATCH, taken)
+    copy = read_table(spark, f"{copies}/{SNAPSHOT}={taken}", schema) if taken >= 0 else None
+    if not batches:
+        return copy, taken, None
+    layout = T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])
+    return copy, taken, spark.read.schema(layout).option("basePath", path).parquet(*[f"{path}/{BATCH}={n}" for n in batches])
 
 
 def write_batch(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
@@ -43,9 +66,6 @@ def write_batch(rows: DataFrame, path: str, partition_by: str | None = None) ->
     writer.parquet(path)
 
 
-SNAPSHOT = "upto"
-
-
 class KeyedLog:
     """Upsert log at ``path`` keyed by ``key``, holding rows of ``schema`` (key columns included).
 
@@ -86,36 +106,20 @@ class KeyedLog:
         if (batch_id + 1) % self.compact_every == 0:
             write_batch(self.current(rows.sparkSession, batch_id), f"{self.snapshots_path}/{SNAPSHOT}={batch_id}")
 
-    def _snapshot(self, spark: SparkSession, upto: int | None) -> tuple[DataFrame, int] | None:
-        schema = T.StructType(self.schema.fields + [T.StructField(SNAPSHOT, T.LongType())])
-        try:
-            snaps = spark.read.schema(schema).parquet(self.snapshots_path)
-        except AnalysisException:
-            return None
-        if upto is not None:
-            snaps = snaps.filter(F.col(SNAPSHOT) <= upto)
-        latest = snaps.agg(F.max(SNAPSHOT)).first()[0]
-        if latest is None:
-            return None
-        return snaps.filter(F.col(SNAPSHOT) == latest).drop(SNAPSHOT), int(latest)
-
     def current(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
         """The rows of each key's latest batch (up to batch ``upto`` when given)."""
-        full = T.StructType(self.schema.fields + [T.StructField(PRESENT, T.BooleanType())])
-        try:
-            log = spark.read.schema(full.add(BATCH, T.LongType())).parquet(self.path)
-        except AnalysisException:
-            return spark.createDataFrame([], self.schema)
-        if upto is not None:
-            log = log.filter(F.col(BATCH) <= upto)
-        snapshot = self._snapshot(spark, upto)
+        full = T.StructType([*self.schema.fields, T.StructField(PRESENT, T.BooleanType())])
+        snapshot, taken, log = committed_since(spark, self.path, self.snapshots_path, full, upto)
+        parts = [log] if log is not None else []
         if snapshot is not None:
-            rows, taken = snapshot
-            log = log.filter(F.col(BATCH) > taken).unionByName(
-                rows.withColumn(PRESENT, F.lit(True)).withColumn(BATCH, F.lit(taken).cast("long"))
-            )
-        latest = F.max(BATCH).over(Window.partitionBy(*self.key))
-        rows = log.withColumn("_latest", latest).filter((F.col(BATCH) == F.col("_latest")) & F.col(PRESENT))
+            parts.append(snapshot.withColumn(PRESENT, F.lit(True)).withColumn(BATCH, F.lit(taken).cast("long")))
+        if not parts:
+            return spark.createDataFrame([], self.schema)
+        # The latest batch of a key is an aggregate, so no task holds all rows of a busy key.
+        log = reduce(DataFrame.unionByName, parts)
+        same = [F.col(f"log.{c}").eqNullSafe(F.col(f"last.{c}")) for c in [*self.key, BATCH]]
+        last = log.groupBy(*self.key).agg(F.max(BATCH).alias(BATCH))
+        rows = log.filter(PRESENT).alias("log").join(last.alias("last"), reduce(lambda a, b: a & b, same), "left_semi")
         return rows.select(*[f.name for f in self.schema.fields])
 
 
@@ -145,46 +149,21 @@ class Landing:
     def compacted_path(self) -> str:
         return f"{self.path}_compacted"
 
-    def _layout(self, extra: str) -> T.StructType:
-        data = [f for f in self.schema.fields if f.name != self.part]
-        part = [f for f in self.schema.fields if f.name == self.part]
-        return T.StructType(data + [T.StructField(extra, T.LongType())] + part)
-
     def write(self, batch_id: int, rows: DataFrame) -> None:
         write_batch(rows.select(*self.columns), f"{self.path}/{BATCH}={batch_id}", self.part)
         if (batch_id + 1) % self.compact_every == 0:
             spark = rows.sparkSession
             write_batch(self.upto(spark, batch_id), f"{self.compacted_path}/{SNAPSHOT}={batch_id}", self.part)
 
-    def _compacted(self, spark: SparkSession, batch_id: int) -> tuple[DataFrame, int] | None:
-        try:
-            copies = spark.read.schema(self._layout(SNAPSHOT)).parquet(self.compacted_path)
-        except AnalysisException:
-            return None
-        copies = copies.filter(F.col(SNAPSHOT) <= batch_id)
-        latest = copies.agg(F.max(SNAPSHOT)).first()[0]
-        if latest is None:
-            return None
-        return copies.filter(F.col(SNAPSHOT) == latest).select(*self.columns), int(latest)
-
     def upto(self, spark: SparkSession, batch_id: int) -> DataFrame:
         """Everything landed by batches up to ``batch_id``."""
-        landed = spark.read.schema(self._layout(BATCH)).parquet(self.path).filter(F.col(BATCH) <= batch_id)
-        compacted = self._compacted(spark, batch_id)
-        if compacted is None:
-            return landed.select(*self.columns)
-        rows, taken = compacted
-        return rows.unionByName(landed.filter(F.col(BATCH) > taken).select(*self.columns))
+        copy, _, landed = committed_since(spark, self.path, self.compacted_path, self.schema, batch_id)
+        parts = [p.select(*self.columns) for p in (copy, landed) if p is not None]
+        return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], self.schema)
 
     def batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
         """The rows landed by one batch, read back from storage."""
-        data = [f for f in self.schema.fields if f.name != self.part]
-        part = [f for f in self.schema.fields if f.name == self.part]
-        return (
-            spark.read.schema(T.StructType(data + part))
-            .parquet(f"{self.path}/{BATCH}={batch_id}")
-            .select(*self.columns)
-        )
+        return read_table(spark, f"{self.path}/{BATCH}={batch_id}", self.schema).select(*self.columns)
 
     def touching(self, spark: SparkSession, batch_id: int, parts: DataFrame) -> DataFrame:
         """Landed rows up to ``batch_id`` whose part is among those of ``parts``.
