@@ -51,11 +51,12 @@ def with_direction(tx: DataFrame) -> DataFrame:
     )
 
 
-def cash_movements(tx: DataFrame) -> DataFrame:
+def cash_movements(tx: DataFrame, *more: str) -> DataFrame:
     """Cash deposits and withdrawals with a parsed time and amount.
 
     Returns ``transaction_id, account_id, conductor_id, date, direction,
-    amount`` with the business date. Repeated feed rows each count.
+    amount`` with the business date, and the columns named in ``more``.
+    Repeated feed rows each count.
     """
     moves = cash_only(tx).filter(
         F.col("transaction_type").isin(model.DEPOSIT, model.WITHDRAWAL)
@@ -69,6 +70,7 @@ def cash_movements(tx: DataFrame) -> DataFrame:
         business_date("timestamp").alias("date"),
         direction_of().alias("direction"),
         "amount",
+        *more,
     )
 
 

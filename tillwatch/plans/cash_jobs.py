@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch import model
-from tillwatch.operators import cash
+from tillwatch.operators import cash, couriers
 from tillwatch.plans import context
+from tillwatch.sources.feeds import Feeds
 from tillwatch.sources.ingest import DAILY_TOTALS, read_written, write_table
 from tillwatch.sources.storage import run_folder
+from tillwatch.sources.workspace import Workspace
 
 
 def cash_only(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +36,13 @@ def attribute_to_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     return context.attributed(context.feeds(spark, data_dir))
 
 
+def publish_daily_totals(f: Feeds, folder: str) -> str:
+    """Writes the daily totals under ``folder``, partitioned by basis and direction; returns the table's path."""
+    path = f"{folder}/daily_totals"
+    write_table(context.daily_totals(f), path, ["basis", "direction"])
+    return path
+
+
 def daily_cash_totals(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The aggregation job: all four daily totals from one read of the feed.
 
@@ -41,9 +50,7 @@ def daily_cash_totals(spark: SparkSession, data_dir: str, folder: str | None = N
     partitions are the four daily tables, under ``folder`` (a new folder of
     the shared checkpoint folder when not given).
     """
-    totals = context.daily_totals(context.feeds(spark, data_dir))
-    path = f"{folder or run_folder(spark, 'daily_cash_totals')}/daily_totals"
-    write_table(totals, path, ["basis", "direction"])
+    path = publish_daily_totals(context.feeds(spark, data_dir), folder or run_folder(spark, "daily_cash_totals"))
     return read_written(spark, path, DAILY_TOTALS).select("basis", "party_id", "date", "direction", "total_amount")
 
 
@@ -89,3 +96,21 @@ def conductor_fanout_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
     f = context.feeds(spark, data_dir)
     once = cash.conductor_once_totals(context.movements(f), f.account_owners)
     return cash.conductor_fanout_inflation(context.daily_totals(f), once)
+
+
+def location_cash_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cash in and out per branch and business day, with the busiest conductor's share."""
+    f = context.feeds(spark, data_dir)
+    return couriers.location_cash_activity(cash.cash_movements(f.transactions, "location_id"), f.locations)
+
+
+def third_party_conductors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People who move cash through accounts they don't own, with how many they serve."""
+    f = context.feeds(spark, data_dir)
+    return couriers.third_party_conductors(context.movements(f), f.account_owners, Workspace(spark, "third_party_conductors"))
+
+
+def linked_party_cash(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which people linked by shared accounts pass the reporting limit only together."""
+    f = context.feeds(spark, data_dir)
+    return couriers.linked_party_cash(context.movements(f), f.account_owners, Workspace(spark, "linked_party_cash"))

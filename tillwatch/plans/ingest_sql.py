@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from tillwatch import model
 from tillwatch.plans.common_sql import PARSED_AMOUNT, PARSED_TIMESTAMP, TYPED
 
 INGEST_TRANSACTIONS_SQL = f"WITH {TYPED} SELECT * FROM typed"
@@ -25,3 +26,35 @@ FROM (
     ({PARSED_TIMESTAMP}) IS NULL AS bad_time, ({PARSED_AMOUNT}) IS NULL AS bad_amount
   FROM transactions)
 WHERE bad_time OR bad_amount"""
+
+
+def _missing(table: str, column: str, known: str) -> str:
+    return (
+        f"SELECT '{table}' AS table_name, '{column}' AS column_name, {column} AS missing_id, COUNT(*) AS row_count FROM {table} "
+        f"WHERE {column} IS NOT NULL AND {column} NOT IN ({known}) GROUP BY {column}"
+    )
+
+
+_ACCOUNTS = "SELECT account_id FROM accounts WHERE account_id IS NOT NULL"
+_PEOPLE = "SELECT customer_id FROM (SELECT customer_id FROM customers UNION ALL SELECT customer_id FROM non_customers) WHERE customer_id IS NOT NULL"
+_PLACES = "SELECT location_id FROM locations WHERE location_id IS NOT NULL"
+
+BROKEN_REFERENCES_SQL = " UNION ALL ".join(
+    [
+        _missing("transactions", "account_id", _ACCOUNTS),
+        _missing("account_owners", "account_id", _ACCOUNTS),
+        _missing("transactions", "conductor_id", _PEOPLE),
+        _missing("account_owners", "customer_id", _PEOPLE),
+        _missing("exemptions", "customer_id", _PEOPLE),
+        _missing("transactions", "location_id", _PLACES),
+    ]
+)
+
+COLUMN_PROFILE_SQL = f"WITH {TYPED} " + " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, '{f.name}' AS column_name, '{f.dataType.simpleString()}' AS column_type, "
+    f"COUNT(*) AS rows_written, COUNT(*) - COUNT({f.name}) AS null_count FROM {'typed' if name == 'transactions' else name}"
+    for name in model.INGESTED_FEEDS
+    for f in (model.TRANSACTIONS if name == "transactions" else model.RAW_SCHEMAS[name]).fields
+)
+
+LOAD_RAW_DATASET_SQL = "SELECT * FROM transactions"

@@ -8,25 +8,19 @@ from tillwatch import model
 from tillwatch.model import ReportRules
 from tillwatch.operators import forms, reports
 from tillwatch.plans import context
+from tillwatch.sources.feeds import Feeds
 from tillwatch.sources.ingest import read_written, write_json_object, write_table
 from tillwatch.sources.storage import run_folder
 
 
-def run_cash_reports(
-    spark: SparkSession, data_dir: str, rules: ReportRules = ReportRules(), folder: str | None = None
-) -> tuple[str, str]:
-    """The report job: writes the flat report table and its statistics under ``folder``.
-
-    Without ``folder`` the job takes a new folder of the shared checkpoint folder.
+def publish_reports(f: Feeds, folder: str, rules: ReportRules = ReportRules()) -> tuple[str, str]:
+    """Writes the flat report table and its statistics under ``folder``; returns both paths.
 
     The transaction feed is read once: the evidence is written first and both
     the reports and the statistics are derived from that table, which also cuts
-    the lineage a lost executor would otherwise recompute. Report ids derive from the trigger key, so a rerun after a stop
-    gives the same rows. Returns the paths of the report table and the
-    statistics.
+    the lineage a lost executor would otherwise recompute. Report ids derive from
+    the trigger key, so a rerun after a stop gives the same rows.
     """
-    f = context.feeds(spark, data_dir)
-    folder = folder or run_folder(spark, "cash_reports")
     reports_path, stats_path = f"{folder}/reports", f"{folder}/stats"
     evidence = context.written_evidence(f, rules)
     parties = reports.parties_from_groups(context.written_groups(evidence, rules))
@@ -35,6 +29,13 @@ def run_cash_reports(
     return reports_path, stats_path
 
 
+def run_cash_reports(
+    spark: SparkSession, data_dir: str, rules: ReportRules = ReportRules(), folder: str | None = None
+) -> tuple[str, str]:
+    """The report job over the feeds in ``data_dir``, written under ``folder``, by default a new one."""
+    return publish_reports(context.feeds(spark, data_dir), folder or run_folder(spark, "cash_reports"), rules)
+
+
 def reports_table(spark: SparkSession, data_dir: str, rules: ReportRules = ReportRules()) -> DataFrame:
     """Runs the report job and returns its written table."""
     path, _ = run_cash_reports(spark, data_dir, rules)

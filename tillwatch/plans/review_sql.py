@@ -97,3 +97,16 @@ REVIEWED_FORMS_SQL = f"""WITH {REVIEWED}
 SELECT report_id, arg_min(status, customer_id || chr(1) || ctr_role || chr(1) || status) AS status, COUNT(*) AS entity_count,
   SUM(CASE WHEN tin IS NULL OR address IS NULL THEN 1 ELSE 0 END) AS missing_count
 FROM reviewed GROUP BY report_id"""
+
+LAPSED_REVIEW_WORK_SQL = f"""WITH {REPORTS},
+amounts AS (SELECT report_id, MAX(report_amount) AS amount FROM reports GROUP BY report_id),
+work AS (
+  SELECT 'decision' AS source, * EXCLUDE (status) FROM report_decisions
+  UNION ALL BY NAME SELECT 'action' AS source, * EXCLUDE (action) FROM review_actions)
+SELECT 'edit', e.seq, e.report_id, CASE WHEN a.report_id IS NULL THEN 'no_report' ELSE 'no_party' END, NULL, a.amount
+FROM report_edits e LEFT JOIN amounts a ON a.report_id = e.report_id
+WHERE NOT EXISTS (SELECT 1 FROM reports r WHERE r.report_id = e.report_id AND r.customer_id = e.customer_id)
+UNION ALL
+SELECT w.source, w.seq, w.report_id, CASE WHEN a.report_id IS NULL THEN 'no_report' ELSE 'amount_changed' END, w.report_amount, a.amount
+FROM work w LEFT JOIN amounts a ON a.report_id = w.report_id
+WHERE a.report_id IS NULL OR w.report_amount <> a.amount"""

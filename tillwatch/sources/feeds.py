@@ -26,6 +26,10 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
         # Columns bind by position; check the header names against the schema.
         reader = reader.option("header", True).option("enforceSchema", False)
         reader = reader.option("mode", "PERMISSIVE")
+        # Quotes are doubled inside quoted values, which may span lines. Empty cells are
+        # null and quoted empty ones are empty text; Spark tells them apart only if null
+        # stands for something that no feed holds.
+        reader = reader.option("multiLine", True).option("escape", '"').option("nullValue", "\x00null")
     return reader.format(fmt).load(path)
 
 
@@ -63,6 +67,10 @@ def feed_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def csv_path(root: str, name: str) -> str:
+    return f"{root.rstrip('/')}/{name}.csv"
+
+
 @dataclass
 class Feeds:
     """The input tables of one bank, read lazily from a folder of Parquet feeds.
@@ -123,6 +131,14 @@ class Feeds:
         return self.table("review_actions")
 
 
+@dataclass
+class CsvFeeds(Feeds):
+    """The same tables as delivered: headed CSV, each a file or folder ``<name>.csv``."""
+
+    def table(self, name: str) -> DataFrame:
+        return read_csv_typed(self.spark, csv_path(self.root, name), model.RAW_SCHEMAS[name])
+
+
 CANONICAL_SCHEMAS = dict(model.RAW_SCHEMAS, transactions=model.TRANSACTIONS)
 
 

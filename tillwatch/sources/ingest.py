@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +21,8 @@ from pyspark.sql import types as T
 
 from tillwatch import model
 from tillwatch.functions import parse_amount, parse_timestamp
-from tillwatch.sources.feeds import read_table, typed_transactions
-from tillwatch.sources.storage import latest_version, next_version
+from tillwatch.sources.feeds import csv_path, read_csv_typed, read_table, typed_transactions
+from tillwatch.sources.storage import exists, latest_version, next_version
 
 TRANSACTION_COLUMNS = [f.name for f in model.TRANSACTIONS.fields]
 
@@ -151,6 +152,34 @@ DATASETS = {
 }
 
 
+#: Feeds as delivered, resolved by name under a folder of CSV files.
+RAW_DATASETS = {f"raw_{name}": name for name in ("customers", "non_customers", "locations", "transactions")}
+
+
+def load_raw_dataset(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A feed as delivered in CSV under ``root``, by name; transactions keep the feed's text.
+
+    An unknown name is an error; a known feed not delivered yet is empty, with its columns.
+    """
+    if name not in RAW_DATASETS:
+        raise KeyError(f"unknown raw dataset: {name}")
+    path, schema = csv_path(root, RAW_DATASETS[name]), model.RAW_SCHEMAS[RAW_DATASETS[name]]
+    return read_csv_typed(spark, path, schema) if exists(spark, path) else spark.createDataFrame([], schema)
+
+
+def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per table and column: ``column_type``, the table's ``rows_written`` and the column's ``null_count``."""
+    profiles = []
+    for name, df in tables.items():
+        counts = df.agg(F.count("*").alias("n"), *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in df.columns])
+        columns = [
+            F.struct(F.lit(c).alias("column_name"), F.lit(kind).alias("column_type"), F.col("n").alias("rows_written"), F.col(f"null_{c}").alias("null_count"))
+            for c, kind in df.dtypes
+        ]
+        profiles.append(counts.select(F.lit(name).alias("table_name"), F.inline(F.array(*columns))))
+    return reduce(DataFrame.unionByName, profiles)
+
+
 def load_dataset(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A canonical, aggregated or output table by name, with its declared types.
 

@@ -42,6 +42,12 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/tillwatch/{job}/{uuid.uuid4().hex}"
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where)
+
+
 def committed_numbers(spark: SparkSession, path: str, name: str) -> list[int]:
     """The numbers n, ascending, of folders ``<path>/<name>=<n>`` whose write committed."""
     marks = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{name}=*/_SUCCESS")

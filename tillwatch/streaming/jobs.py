@@ -53,20 +53,25 @@ class StreamPaths:
         return f"{self.root}/output"
 
 
-def transaction_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """The raw transaction feed at ``path`` as a stream, with its declared schema.
+def feed_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
+    """The feed at ``path`` as a stream, with its declared schema.
 
     The feed is a file or a folder of files with any names, which may get more
     files at any time. A micro-batch takes all files that are new, or at most
     ``files_per_batch`` of them.
     """
-    reader = spark.readStream.schema(model.RAW_TRANSACTIONS)
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # Only a pattern may stand for a single file as well as for a folder.
     return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
+def transaction_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """The raw transaction feed at ``path`` as a stream."""
+    return feed_stream(spark, path, model.RAW_TRANSACTIONS, files_per_batch)
+
+
 def _run(writer) -> None:
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
@@ -129,6 +134,16 @@ def stream_instrument_log(raw: DataFrame, directory: DataFrame, paths: StreamPat
     )
 
 
+def stream_review_work(rows: DataFrame, paths: StreamPaths) -> None:
+    """Appends arriving review rows to the table that keeps them."""
+    _run(
+        rows.writeStream.format("parquet")
+        .option("path", paths.output)
+        .option("checkpointLocation", paths.checkpoint)
+        .outputMode("append")
+    )
+
+
 # Streaming aggregations -----------------------------------------------------
 
 TOTALS_SCHEMA = _schema("basis string, party_id string, date date, direction string, total_amount decimal(28,2)")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillwatch.sources.feeds import read_table
-from tillwatch.sources.storage import committed_numbers
+from tillwatch.sources.storage import committed_numbers, exists
 
 PRESENT = "_present"
 BATCH = "batch_id"
@@ -30,8 +30,7 @@ SNAPSHOT = "upto"
 
 def committed(spark: SparkSession, path: str) -> bool:
     """Whether a write to ``path`` committed (its success marker exists)."""
-    mark = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    return mark.getFileSystem(spark._jsc.hadoopConfiguration()).exists(mark)
+    return exists(spark, f"{path}/_SUCCESS")
 
 
 def committed_since(
