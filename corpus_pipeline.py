@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch.llm import bpe, exact_dedup, jobs, mixing, quality, simhash
-from tillwatch.llm.workspace import Workspace
+from tillwatch.sources.workspace import Workspace
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -31,8 +31,13 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near copies; rows without an id stay."""
-    dropped = simhash.near_duplicates(docs, words=4, radius=4).where("doc_id <> component_id").select("doc_id").distinct()
+    """Keep the document with the smallest doc_id of each group of near copies; rows without an id stay.
+
+    Rows that share an id stay or go together, and stay if any of them leads its
+    group, so every group keeps a document.
+    """
+    follows = F.bool_and(F.col("doc_id") != F.col("component_id")).alias("follows")
+    dropped = simhash.near_duplicates(docs, words=4, radius=4).groupBy("doc_id").agg(follows).where("follows")
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 

@@ -78,7 +78,7 @@ INSIDE = [
 ]
 
 #: Stands before each block of the article in the page, and is removed from the text again.
-MARK = ""
+MARK = "\ue000"
 
 
 def word(draw: random.Random) -> str:
