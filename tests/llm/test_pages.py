@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from tests.llm.joined_hosts import TO_ALLOW, TO_BLOCK
 from tillwatch.llm import html_extract, url_filter
 from tillwatch.llm.html_blocks import leaf_blocks
 from tillwatch.llm.labelled_pages import MARK, labelled_pages
@@ -22,6 +23,25 @@ def test_joined_words_are_split():
     assert model.score("cheappills.example.com", "/en/buy") > 0.5 > model.score("www.city-library.example.com", "/en/books")
 
 
+def test_accuracy_on_joined_hosts():
+    model = url_filter.default_model()
+    right = sum(model.score(h, "/en/") >= 0.5 for h in TO_BLOCK) + sum(model.score(h, "/en/") < 0.5 for h in TO_ALLOW)
+    assert right / len(TO_BLOCK + TO_ALLOW) > 0.8
+    for word in ("gambling", "nude", "warez", "malware"):
+        assert model.score(f"www.{word}.com", "/en/") > 0.5
+
+
+def test_words_of_all_texts_split_hosts(spark):
+    texts = spark.createDataFrame([("A wild PARTY, a wild night.",), ("Party!",), (None,), ("",)], "text string")
+    often = url_filter.word_frequencies(texts)
+    assert often == {"party": 0.4, "wild": 0.4, "night": 0.2}
+    assert list(url_filter.word_frequencies(texts, 1)) == ["party"]
+    model = url_filter.default_model(often)
+    assert model.segment("wildcasinoparty") == ["wild", "casino", "party"]
+    assert model.score("wildcasinoparty.com", "/en/") > 0.5
+    assert url_filter.word_frequencies(texts.limit(0)) == {}
+
+
 def test_verdicts(spark):
     urls = {
         1: ("http://WWW.Example.NET/en/a?b#c", "www.example.net", "/en/a", "example.net/en/", "allow"),

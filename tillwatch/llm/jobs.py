@@ -32,8 +32,9 @@ def tokenizer_file() -> str:
 
 
 def address_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page by its address."""
-    return url_filter.judge_addresses(table(spark, data_dir, "pages"), BLOCKED_SITES, ALLOWED_SITES)
+    """Allow or block every page by its address, joined words split as the documents use them."""
+    model = url_filter.default_model(url_filter.word_frequencies(table(spark, data_dir, "documents")))
+    return url_filter.judge_addresses(table(spark, data_dir, "pages"), BLOCKED_SITES, ALLOWED_SITES, model)
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,13 +16,17 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.url_examples import ALLOWED, BLOCKED
+from tillwatch.llm.url_examples import ALLOWED_TOPICS, BLOCKED_TOPICS, labelled_addresses
 
 #: Cost, as a negative logarithm, of a stretch of letters that is no known word, and of each of its letters.
-UNKNOWN, LETTER = 10.0, 1.5
+#: Each further letter makes an unknown word ten times rarer.
+UNKNOWN, LETTER = 10.0, log(10)
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
+#: Most frequent words of the texts that hosts are split into, and the longest one: a label of a host has at most 63 letters.
+VOCABULARY, LONGEST = 200_000, 63
+
 ADDRESS = r"^(?s:.*?)://([^/?#]*)([^?#]*)"
 
 
@@ -30,15 +34,23 @@ class AddressModel:
     """Word frequencies and naive Bayes weights learnt from labelled addresses.
 
     Addresses are host and path without a scheme. Their hosts write words apart
-    by hyphens and dots, which gives the frequencies for splitting joined words.
+    by hyphens and dots. Joined words are split by the frequencies of words in
+    these addresses and in running text, ``spoken``, both weighing the same.
     ``share`` is the share of addresses expected to deserve blocking.
     """
 
-    def __init__(self, blocked: list[str], allowed: list[str], share: float = 0.2, smoothing: float = 0.5):
+    def __init__(
+        self, blocked: list[str], allowed: list[str], share: float = 0.2, smoothing: float = 0.5, spoken: dict[str, float] | None = None
+    ):
         counts = [Counter(w for a in side for w in re.findall(r"[^\W\d_]+", a.lower())) for side in (blocked, allowed)]
         total = counts[0] + counts[1]
         words = sum(total.values())
-        self.cost = {w: -log(n / words) for w, n in total.items() if len(w) > 1}
+        spoken = spoken or {}
+        weight = 0.5 if spoken else 1.0
+        often = {w: weight * n / words for w, n in total.items()}
+        for word, part in spoken.items():
+            often[word] = often.get(word, 0.0) + weight * part
+        self.cost = {w: -log(p) for w, p in often.items() if len(w) > 1}
         self.longest = max(map(len, self.cost), default=0)
         sizes = [sum(c.values()) + smoothing * len(total) for c in counts]
         self.weight = {w: log((counts[0][w] + smoothing) / sizes[0]) - log((counts[1][w] + smoothing) / sizes[1]) for w in total}
@@ -81,8 +93,23 @@ class AddressModel:
         return 1 / (1 + exp(-max(-500.0, min(500.0, odds))))
 
 
-def default_model() -> AddressModel:
-    return AddressModel(BLOCKED.split(), ALLOWED.split())
+def word_frequencies(texts: DataFrame, size: int = VOCABULARY) -> dict[str, float]:
+    """The ``size`` most frequent words of all texts, in lower case, each with its share of them.
+
+    ``texts`` needs text. Every text is counted; only the counts of the words
+    returned reach the driver.
+    """
+    words = texts.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))).alias("word"))
+    counts = words.where(F.length("word").between(2, LONGEST)).groupBy("word").count()
+    # Collected in a task first: the driver would otherwise get that many words of every partition.
+    top = counts.orderBy(F.desc("count"), "word").limit(size).agg(F.collect_list(F.struct("word", "count"))).first()[0]
+    total = sum(r["count"] for r in top)
+    return {r["word"]: r["count"] / total for r in top}
+
+
+def default_model(spoken: dict[str, float] | None = None) -> AddressModel:
+    """A model of the labelled addresses of this package and the word frequencies given."""
+    return AddressModel(labelled_addresses(BLOCKED_TOPICS), labelled_addresses(ALLOWED_TOPICS), spoken=spoken)
 
 
 def address_part(url: Column, group: int) -> Column:
