@@ -71,6 +71,11 @@ def test_tokens_equal_the_reference_library(spark):
         ("token_url = 'https://example.org/a1b2c3'", []),
         ("colour = 'Ab12Cd34Ef56'", []),
         ("The secret: nobody knows", ["secret: nobody"]),
+        ("SMTP_PASS=QwErTyUiOpAsDf\nSMTP_HOST=mail", ["QwErTyUiOpAsDf"]),
+        ("smtp:\n  pass: QwErTyUiOpAsDf==\n", ["QwErTyUiOpAsDf=="]),
+        ("db_pwd = other = 'Ab12Cd34Ef56'\nmy_pwd = other", ["Ab12Cd34Ef56"]),
+        ("db_pwd = key2 = 'Ab12Cd34Ef56'\nmy_pwd = key2", ["Ab12Cd34Ef56"]),
+        ("smtp_pass = readPassFrom(file)\nSMTP_PASS=${OTHER_PASS}", []),
         ("AKIA" + "Q" * 16 + " " + "0f" * 12, ["AKIA" + "Q" * 16, "0f" * 12]),
         ("", []),
     ],

@@ -27,7 +27,7 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 
 #: A name and what stands between it and its value.
-TARGET = re.compile(r"""(?<![\w.$-])["']?([A-Za-z_$][\w.$-]{0,99})["']?\]?[\x20\t]*(?::[\x20\t]*[A-Za-z][\w\[\]]{0,30}[\x20\t]*=|:=|=>|=(?!=)|:(?!:|//))[\x20\t]*""")
+TARGET = re.compile(r"""(?<![\w.$-])["']?([A-Za-z_$][\w.$-]{0,99})["']?\]?[\x20\t]*(?::[\x20\t]*[A-Za-z][\w\[\]]{0,30}[\x20\t]*=(?!=|[\x20\t]*(?:[\r\n]|\Z))|:=|=>|=(?!=)|:(?!:|//))[\x20\t]*""")
 #: A term of a value: a quoted literal, or a bare word up to a delimiter.
 TERM = re.compile(r"""[rbfuRBFU]{0,2}(?:"([^"\n\\]*(?:\\.[^"\n\\]*)*)"|'([^'\n\\]*(?:\\.[^'\n\\]*)*)'|`([^`\n]*)`)|\$?\{?([^\s"'`,;(){}\[\]<>]+)\}?""")
 JOINED = re.compile(r"[\x20\t]*(?:\+|\.\.?)?[\x20\t]*(?=[\"'`]|[A-Za-z_$])")
@@ -63,6 +63,17 @@ def randomness(value: str) -> float:
     return min(1.0, entropy / 4) * (0.5 if classes < 2 else 1.0)
 
 
+def is_value(text: str, term: re.Match) -> bool:
+    """Whether a bare word is a value itself, not the next name or code that yields a value."""
+    start, end = term.span(4)
+    # An equals sign with nothing behind it pads the value.
+    named = TARGET.match(text, start)
+    assigned = named and text[named.end() : named.end() + 1].strip()
+    if any(c.isdigit() for c in term[4]):
+        return not (assigned and named.end(1) == end)
+    return not (assigned or start > term.start() or text[end : end + 1] in ("(", "[", "<"))
+
+
 def assigned_secrets(text: str) -> list[tuple[int, int]]:
     """Spans of literals that reach a telling name, straight or through other names.
 
@@ -83,10 +94,10 @@ def assigned_secrets(text: str) -> list[tuple[int, int]]:
                 spans.append(term.span(group))
             elif term[4] in holds:
                 spans += holds[term[4]]
-            elif any(c.isdigit() for c in term[4]):
+            elif is_value(text, term):
                 spans.append(term.span(4))
             else:
-                # A bare word may itself be the next name.
+                # The word may itself be the next name.
                 break
             at = term.end()
             more = JOINED.match(text, at)
