@@ -59,6 +59,11 @@ def test_verdicts(spark):
     assert url_filter.judge_addresses(pages.limit(0)).count() == 0
 
 
+def test_formulas_run_inside_their_paragraph():
+    formula = "<math><mrow><msup><mi>x</mi><mn>2</mn></msup><mo>=</mo><mspace/><mtable><mtr><mtd>4</mtd></mtr></mtable></mrow></math>"
+    assert [b.text for b in leaf_blocks(f"<p>So {formula} holds.</p><p>Next.</p>")] == ["So x2=4 holds.", "Next."]
+
+
 def test_layouts_not_seen_in_training(field):
     right = total = 0
     for page in labelled_pages(150, seed=77):

@@ -11,11 +11,13 @@ MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*+)((?:\"[^\"<]*+\"|'[^'<]*+'|[^>\"'<]|[\"'])*+)>", re.DOTALL
 )
 #: Elements whose content is no text of the page.
-SILENT = frozenset("script style template noscript iframe svg math title object".split())
+SILENT = frozenset("script style template noscript iframe svg title object".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that run inside a block. All others start and end blocks.
 INLINE = frozenset(
-    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr"
+    " math semantics annotation annotation-xml maction menclose merror mfenced mfrac mi mlabeledtr mmultiscripts mn mo mover mpadded mphantom mprescripts"
+    " mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none".split()
 )
 #: Elements whose end tag may be missing, with those whose start ends them.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
