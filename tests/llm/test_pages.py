@@ -76,6 +76,15 @@ def test_layouts_not_seen_in_training(field):
     assert right / total > 0.97
 
 
+def test_subheadings_lists_and_captions_stay(field):
+    text = "The committee met again on Tuesday to settle the matter of the bridge. Nobody had expected a decision."
+    parts = "".join(f"<h{k}>Part {k}</h{k}><p>{text}</p>" for k in (3, 4, 5, 6))
+    lists = "<ol><li>First step</li></ol><dl><dt>Term</dt><dd>Its meaning here</dd></dl><figure><img src=a><figcaption>The old bridge</figcaption></figure>"
+    page = f"<body><nav><ul><li><a href='/'>Home</a></li></ul></nav><div><h1>The bridge</h1><p>{text}</p>{parts}{lists}</div><footer>&copy; 2020 us</footer></body>"
+    kept = [line for line in html_extract.main_text(page, field).split("\n") if line != text]
+    assert kept == ["The bridge", "Part 3", "Part 4", "Part 5", "Part 6", "First step", "Term", "Its meaning here", "The old bridge"]
+
+
 def test_extraction(spark, field):
     page = (
         "<html><head><title>T</title><script>x='</p>'</script></head><body><nav><ul><li><a href='/'>Home</a></li></ul></nav>"

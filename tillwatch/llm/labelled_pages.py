@@ -70,6 +70,13 @@ INSIDE = [
     "<p>{s} {a} {s} {s}</p>",
     "<p>{w} &amp; {w} {s}</p>",
     "<h2>{w} {w}</h2>",
+    "<h3>{w} {w}</h3>",
+    "<h4>{w} {w}</h4>",
+    "<h5>{w} {w}</h5>",
+    "<h6>{w} {w}</h6>",
+    "<ol><li>{s}</li><li>{s} {s}</li></ol>",
+    "<dl><dt>{w}</dt><dd>{s}</dd></dl>",
+    "<figure><img src='/{w}.png'><figcaption>{s}</figcaption></figure>",
     "<blockquote><p>{s} {s}</p></blockquote>",
     "<ul><li>{s}</li><li>{s} {s}</li></ul>",
     "<table><tr><td>{w}</td><td>{n}</td></tr></table>",
@@ -112,7 +119,7 @@ def labelled_pages(count: int, seed: int = 11) -> list[str]:
         inside = [draw.choice(INSIDE) for _ in range(draw.randint(1, 9))]
         heading = draw.choice(("<h1>{w} {w} {w}</h1>", "<h1>{s}</h1>", ""))
         article = filled(heading + "".join(inside), draw)
-        for tag in ("p", "h1", "h2", "li", "td", "pre"):
+        for tag in ("p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "figcaption", "td", "pre"):
             article = article.replace(f"<{tag}>", f"<{tag}>{MARK}")
         before = "".join(filled(p, draw) for p in draw.sample(BEFORE, draw.randint(0, 4)))
         after = "".join(filled(p, draw) for p in draw.sample(AFTER, draw.randint(0, 4)))
