@@ -1,4 +1,4 @@
-"""Jobs over whole tables of a corpus folder: documents, labels, pages and embeddings.
+"""Jobs over whole tables of a corpus folder: documents, labels, pages, embeddings and benchmark.
 
 Each takes (spark, data_dir), reads ``<table>.parquet`` there and returns a
 DataFrame with one row per document or page, or per neighbour found.
@@ -11,7 +11,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.llm import bpe, exact_dedup, html_extract, mixing, posting_lists, quality, secret_scan, simhash, url_filter, warc
+from tillwatch.llm import (
+    alignment,
+    bpe,
+    exact_dedup,
+    html_extract,
+    mixing,
+    phrase_index,
+    posting_lists,
+    quality,
+    ranked_search,
+    secret_scan,
+    simhash,
+    url_filter,
+    warc,
+)
 from tillwatch.sources.storage import run_folder
 
 #: Sites decided by hand, with all their subdomains.
@@ -26,9 +40,9 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def tokenizer_file() -> str:
-    """The lower-casing word tokenizer in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
+    """A file, by default the lower-casing word tokenizer, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def address_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,3 +116,28 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page as read back from the archives it was written to."""
     manifest = warc.write_archives(table(spark, data_dir, "pages"), run_folder(spark, "archives"))
     return warc.read_archives(spark, manifest, payloads=False).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece tokenizer line up in every document."""
+    return alignment.align_tokens(table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document lie in passages of ten words that a benchmark item holds too."""
+    found = phrase_index.contamination(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+    listed = F.array_join(F.array_sort(F.col("item_ids").cast("array<string>")), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(listed, 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+        F.size("near_item_ids").cast("long").alias("n_near_items"),
+    )
+
+
+def benchmark_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their words."""
+    return ranked_search.search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), 10)
