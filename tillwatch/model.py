@@ -181,6 +181,21 @@ INSTRUMENT_LOG = _fields(
     ("state", T.StringType()),
 )
 
+IDENTITY_CHECKS = _fields(
+    ("check_id", T.LongType()),
+    ("customer_id", T.StringType()),
+    ("first_name", T.StringType()),
+    ("last_name", T.StringType()),
+    ("dob", T.DateType()),
+    ("tin", T.StringType()),
+    ("address", T.StringType()),
+    ("zip", T.StringType()),
+)
+
+FILINGS = _fields(("filing_id", T.LongType()), ("report_id", T.StringType()), ("xml", T.StringType()))
+
+CLOSING_TIMES = _fields(("location_id", T.StringType()), ("valid_from", T.DateType()), ("closes", T.StringType()))
+
 # Declared layout of each feed as it arrives.
 RAW_SCHEMAS = {
     "transactions": RAW_TRANSACTIONS,
@@ -193,6 +208,9 @@ RAW_SCHEMAS = {
     "report_edits": REPORT_EDITS,
     "report_decisions": REPORT_DECISIONS,
     "review_actions": REVIEW_ACTIONS,
+    "identity_checks": IDENTITY_CHECKS,
+    "filings": FILINGS,
+    "closing_times": CLOSING_TIMES,
 }
 
 # The seven feeds the ingestion job loads, in load order.

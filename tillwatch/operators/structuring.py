@@ -16,15 +16,15 @@ from tillwatch.functions import calendar_date
 from tillwatch.model import StructuringRules
 
 
-def cash_deposits(tx: DataFrame) -> DataFrame:
-    """Cash deposits with a parsed time and amount, dated by calendar day."""
+def cash_deposits(tx: DataFrame, *more: str) -> DataFrame:
+    """Cash deposits with a parsed time and amount, dated by calendar day, and the columns named in ``more``."""
     deposits = tx.filter(
         F.col("is_cash")
         & (F.col("transaction_type") == model.DEPOSIT)
         & F.col("timestamp").isNotNull()
         & F.col("amount").isNotNull()
     )
-    return deposits.select("transaction_id", "account_id", calendar_date("timestamp").alias("date"), "amount")
+    return deposits.select("transaction_id", "account_id", calendar_date("timestamp").alias("date"), "amount", *more)
 
 
 def daily_account_deposits(deposits: DataFrame) -> DataFrame:

@@ -130,6 +130,18 @@ class Feeds:
     def review_actions(self) -> DataFrame:
         return self.table("review_actions")
 
+    @property
+    def identity_checks(self) -> DataFrame:
+        return self.table("identity_checks")
+
+    @property
+    def filings(self) -> DataFrame:
+        return self.table("filings")
+
+    @property
+    def closing_times(self) -> DataFrame:
+        return self.table("closing_times")
+
 
 @dataclass
 class CsvFeeds(Feeds):
