@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import itertools
+import time
+
 import pytest
 
+from tests.llm.handmade_pages import handmade_pages
 from tests.llm.joined_hosts import TO_ALLOW, TO_BLOCK
 from tillwatch.llm import html_extract, url_filter
 from tillwatch.llm.html_blocks import leaf_blocks
@@ -71,7 +75,7 @@ def test_layouts_not_seen_in_training(field):
         labels = [b.text.startswith(MARK) for b in blocks]
         for b in blocks:
             b.text = b.text.replace(MARK, "") or "."
-        right += sum(bool(g) == w for g, w in zip(field.decode([html_extract.features(b) for b in blocks]), labels))
+        right += sum(bool(g) == w for g, w in zip(field.decode(html_extract.page_features(blocks)), labels))
         total += len(blocks)
     assert right / total > 0.97
 
@@ -96,3 +100,38 @@ def test_extraction(spark, field):
     assert got[1].text == "A & B\nUnclosed bold text.\nSecond <one> here."
     assert (got[2].text, got[2].n_chars, got[3].text) == ("", 0, "")
     assert got[4].n_chars == 5 * 200_000 - 1 and len(got) == len(rows)
+
+
+def test_pages_written_by_hand(field):
+    """Layouts that the training pages don't have: nine blocks of ten are told right."""
+    right = total = 0
+    for html, marks in handmade_pages():
+        blocks = leaf_blocks(html)
+        assert len(blocks) == len(marks)
+        right += sum(label == (mark == "+") for label, mark in zip(field.decode(html_extract.page_features(blocks)), marks))
+        total += len(marks)
+    assert total > 100 and right / total > 0.9
+
+
+def test_labels_are_the_best_of_all(field):
+    """Viterbi search finds the sequence with the highest score of all sequences."""
+    for html, _ in handmade_pages():
+        items = html_extract.page_features(leaf_blocks(html))[:9]
+
+        def score(labels):
+            own = sum(y * (field.bias + sum(field.weights.get(f, 0.0) for f in item)) for y, item in zip(labels, items))
+            return own + sum(field.steps[a][b] for a, b in zip(labels, labels[1:]))
+
+        assert score(field.decode(items)) == pytest.approx(max(map(score, itertools.product((0, 1), repeat=len(items)))))
+
+
+@pytest.mark.parametrize("markup", ["<div>text ", "<li><div class='a'>x", "<span>x", "<ul><li>x"])
+def test_deep_nesting_takes_little_time(markup):
+    start = time.process_time()
+    leaf_blocks(markup * 20_000)
+    assert time.process_time() - start < 10
+
+
+def test_tools_inside_headings_are_left_out():
+    html = "<h2>History<span class='mw-editsection'>[<span><a href=e>edit</a></span>]</span> of it</h2><p>Text</p>"
+    assert [b.text for b in leaf_blocks(html)] == ["History of it", "Text"]

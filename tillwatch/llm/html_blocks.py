@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 from html import unescape
 
@@ -24,16 +25,57 @@ CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"},
 NAMED = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
 
+#: Inline elements of these classes hold tools for readers, not text.
+TOOLS = frozenset((".editsection", ".noprint"))
+#: Elements that a list item, cell or option can't be closed across.
+HOLDERS = ("ul", "ol", "dl", "table", "select")
+
+
 @dataclass
 class Block:
-    """A leaf block: its text, the elements around it (outermost first), its tag and the letters inside links."""
+    """A leaf block: its text, the distinct names of the elements around it, its tag and the letters inside links."""
 
     text: str
-    around: tuple[str, ...]
+    around: frozenset[str]
     tag: str
     linked: int
 
 
+class OpenElements:
+    """The elements open at a place of a page, with what blocks ask of them kept up to date."""
+
+    def __init__(self) -> None:
+        self.stack: list[tuple[str, tuple[str, ...]]] = []
+        self.at: dict[str, list[int]] = {}  # where each tag is open
+        self.names: Counter[str] = Counter()
+        self.blocks: list[str] = []  # open tags that aren't inline
+        self.tools = 0
+
+    def open(self, tag: str, names: tuple[str, ...]) -> None:
+        self.at.setdefault(tag, []).append(len(self.stack))
+        self.stack.append((tag, names))
+        self.names.update(names)
+        if tag not in INLINE:
+            self.blocks.append(tag)
+        self.tools += tag in INLINE and not TOOLS.isdisjoint(names)
+
+    def last(self, *tags: str) -> int:
+        """The place of the innermost of ``tags``, -1 if none is open."""
+        return max((self.at[t][-1] for t in tags if self.at.get(t)), default=-1)
+
+    def close(self, upto: int) -> None:
+        while len(self.stack) > upto:
+            tag, names = self.stack.pop()
+            self.at[tag].pop()
+            for name in names:
+                self.names[name] -= 1
+                if not self.names[name]:
+                    del self.names[name]
+            if tag not in INLINE:
+                self.blocks.pop()
+            self.tools -= tag in INLINE and not TOOLS.isdisjoint(names)
+
+
 def names_of(tag: str, attributes: str) -> tuple[str, ...]:
     """A tag and the words of its class, id and role, as ``tag`` and ``.word``."""
     found = [tag]
@@ -52,7 +94,7 @@ def leaf_blocks(html: str) -> list[Block]:
     end tag without a start is ignored.
     """
     blocks: list[Block] = []
-    opened: list[tuple[str, tuple[str, ...]]] = []
+    opened = OpenElements()
     run: list[str] = []
     linked = 0
 
@@ -60,25 +102,19 @@ def leaf_blocks(html: str) -> list[Block]:
         nonlocal linked
         text = " ".join("".join(run).split())
         if text:
-            outer = next((t for t, _ in reversed(opened) if t not in INLINE), "")
-            blocks.append(Block(text, tuple(n for _, names in opened for n in names), outer, linked))
+            blocks.append(Block(text, frozenset(opened.names), opened.blocks[-1] if opened.blocks else "", linked))
         run.clear()
         linked = 0
 
-    def close(upto: int) -> None:
-        if any(t not in INLINE for t, _ in opened[upto:]):
-            end_block()
-        del opened[upto:]
-
-    at, silent = 0, ""
+    at = 0
     for match in MARKUP.finditer(html):
         if match.start() < at:
             continue
-        if match.start() > at:
+        if match.start() > at and not opened.tools:
             text = html[at : match.start()]
             text = unescape(text) if "&" in text else text
             run.append(text)
-            if any(t == "a" for t, _ in opened):
+            if opened.at.get("a"):
                 linked += len(text)
         at = match.end()
         closing, tag, attributes = match.groups()
@@ -86,9 +122,11 @@ def leaf_blocks(html: str) -> list[Block]:
             continue
         tag = tag.lower()
         if closing:
-            depth = next((k for k in range(len(opened) - 1, -1, -1) if opened[k][0] == tag), None)
-            if depth is not None:
-                close(depth)
+            depth = opened.last(tag)
+            if depth >= 0:
+                if tag not in INLINE or opened.last(*set(opened.blocks[-1:])) > depth:
+                    end_block()
+                opened.close(depth)
             elif tag not in INLINE:
                 end_block()
             continue
@@ -103,18 +141,13 @@ def leaf_blocks(html: str) -> list[Block]:
                 run.append(" ")
         else:
             end_block()
-            depth = next((k for k in range(len(opened) - 1, -1, -1) if opened[k][0] == "p"), None)
-            if depth is not None:
-                del opened[depth:]
-            for k in range(len(opened) - 1, -1, -1):
-                inner = opened[k][0]
-                if tag in CLOSED_BY.get(inner, ()):
-                    del opened[k:]
-                    break
-                if inner in ("ul", "ol", "dl", "table", "select"):
-                    break
+            if (depth := opened.last("p")) >= 0:
+                opened.close(depth)
+            depth = opened.last(*(t for t, closers in CLOSED_BY.items() if tag in closers))
+            if depth > opened.last(*HOLDERS):
+                opened.close(depth)
         if tag not in VOID and not attributes.endswith("/"):
-            opened.append((tag, names_of(tag, attributes)))
+            opened.open(tag, names_of(tag, attributes))
     if at < len(html):
         run.append(unescape(html[at:]))
     end_block()

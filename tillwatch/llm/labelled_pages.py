@@ -27,38 +27,24 @@ WRAPPERS = [
     ("", ""),
 ]
 
-#: Parts around an article. {w} is a word, {n} a number, {s} a short sentence, {l} a list of links.
-BEFORE = [
-    "<nav><ul>{l}</ul></nav>",
-    "<header><a href='/'>{w}</a><p>{s}</p></header>",
-    "<div class='header'><div class='logo'>{w} {w}</div></div>",
-    "<div id='menu'><ul>{l}</ul></div>",
-    "<div class='top-nav'>{a} {a} {a}</div>",
-    "<ul class='breadcrumb'>{l}</ul>",
-    "<div class='ad'>{s}</div>",
-    "<div class='advert'><p>{s}</p></div>",
-    "<div class='banner promo'>{s} {s}</div>",
-    "<div class='cookie-notice'><p>{s}</p><button>{w}</button></div>",
-    "<div role='alert' class='notice'>{s} {s}</div>",
-    "<form action='/search'><label>{w}</label><input name='q'><button>{w}</button></form>",
-    "<aside class='sidebar'><h3>{w}</h3><ul>{l}</ul><p>{s}</p></aside>",
-]
-
-AFTER = [
-    "<footer>&copy; {n} {w} &middot; {s} {s}</footer>",
-    "<footer><p>{s}</p><p>&copy; {w} {n}</p>{a} {a}</footer>",
-    "<div class='footer'>&copy; {n} {w}. {s}</div>",
-    "<aside><h4>{w} {w}</h4><p>{s}</p></aside>",
-    "<div id='sidebar'><h3>{w}</h3>{a}<p>{s} {s}</p></div>",
-    "<div class='related'><h3>{w} {w}</h3><ul>{l}</ul></div>",
-    "<div class='share social'>{a} {a} {a}</div>",
-    "<form class='newsletter'><p>{s}</p><input type='email'><button>{w}</button></form>",
-    "<div class='sponsored ad'><p>{s} {s}</p></div>",
-    "<section id='comments'><h3>{n} {w}</h3><div class='comment'><b>{w}</b><p>{s} {s} {s}</p></div><div class='comment'><p>{s}</p></div></section>",
-    "<ul class='comment-list'><li><p>{s} {s}</p></li><li><p>{s} {s} {s}</p></li></ul>",
-    "<div class='comments'><p>{w}: {s} {s}</p><form><textarea></textarea><button>{w}</button></form></div>",
-    "<div class='consent popup'><p>{s} {s}</p><a href='#'>{w}</a></div>",
+#: Classes that pages give to any part, telling nothing.
+NEUTRAL = "container row col md lg wrapper wrap inner outer box block grid section site page layout group panel item area bd yui left right module region".split()
+
+#: Parts around an article: where they stand, the classes that name them, what their text says, and their markup.
+#: {w} is a word, {n} a number, {s} a short sentence, {l} a list of links, {a} a link, {c} a sentence that says what the part is.
+PARTS = [
+    ("before", "nav navigation menu topbar navbar header masthead top logo breadcrumb breadcrumbs banner", ("Home", "About", "Contact", "Archive"), ("<ul>{l}</ul>", "{a} {a} {a}", "{a} | {a} | {a}", "<a href='/'>{w} {w}</a>", "<p>{s}</p>")),
+    ("both", "cookie cookies consent gdpr privacy notice alert warning popup overlay banner", ("This site uses cookies", "We value your privacy and use cookies", "By continuing you accept our policy", "Your browser is outdated"), ("<p>{c}</p><button>{w}</button>", "<p>{c}</p>", "{c} {s}")),
+    ("both", "ad ads advert advertisement adslot sponsored sponsor promo promotion outbrain taboola dfp", ("Advertisement", "Sponsored", "Buy now and save today", "Special offer, ten percent off"), ("<p>{c}</p>", "<p>{s} {s}</p>", "{s}", "{c}")),
+    ("both", "sidebar aside secondary widget rail complementary related relatedposts recommended trending popular most more read", ("Most read", "Trending", "Related", "You may also like", "Read more", "Popular stories", "About the author", "Opening hours", "Weather"), ("<h3>{c}</h3><ul>{l}</ul>", "<h4>{c}</h4><p>{s}</p>", "<p>{c}: {s}</p>", "<h3>{w}</h3><p>{a}</p>", "<h3>{w}</h3><p>{s} {s}</p>")),
+    ("both", "newsletter subscribe subscription signup paywall register login", ("Subscribe to our newsletter", "Sign up to get our letter in your inbox", "Sign in or subscribe to read on", "Join now"), ("<p>{c}</p><button>{w}</button>", "<form><p>{c}</p><input type='email'></form>", "<p>{c}</p>")),
+    ("before", "hatnote note disambiguation dablink", ("For other uses, see", "See also"), ("{c} {a}.",)),
+    ("after", "comments comment commentlist respond responses response replies reply discussion disqus thread reactions feedback", ("Comments", "Leave a reply", "Responses", "Your email address will not be published", "Thank you for sharing"), ("<h3>{n} {c}</h3><p>{w}: {s}</p><p>{s} {s} {s}</p>", "<h3>{c}</h3><ol><li><p>{s}</p></li><li><p>{s} {s} {s}</p></li></ol>", "<p>{c}</p><p>{s} {s}</p>", "<p>{s} {s} {s}</p><p>{s}</p>", "<div class='comment'><b>{w}</b><p>{s} {s}</p></div>")),
+    ("after", "share social sharing sharedaddy tags meta author byline pager pagination", ("Share", "Share this", "Tweet this", "Follow us"), ("<p>{c}</p>{a} {a}", "{a} {a} {a}", "<p>{c}:</p>")),
+    ("after", "footer foot ft bottom copyright contentinfo legal colophon credits", ("All rights reserved", "Terms of use", "Contact us", "Privacy policy", "Text is available under a licence"), ("&copy; {n} {w}. {c}", "<p>{c}</p>", "<p>&copy; {w} {n}</p>{a} {a}", "<p>{a} {a} {a}</p>", "<p>{s}</p>")),
 ]
+#: Elements that pages use for such parts besides div.
+ELEMENTS = {"nav": ("nav", "header"), "cookie": ("div",), "ad": ("aside", "div"), "sidebar": ("aside",), "newsletter": ("form", "section"), "comments": ("section",), "share": ("ul", "div"), "footer": ("footer",)}
 
 #: Blocks of an article.
 INSIDE = [
@@ -110,18 +96,52 @@ def filled(part: str, draw: random.Random) -> str:
     return part
 
 
+def wrapped(markup: str, draw: random.Random) -> str:
+    """``markup`` inside up to three elements whose classes tell nothing."""
+    for _ in range(draw.choice((0, 0, 1, 1, 2, 3))):
+        names = " ".join(draw.sample(NEUTRAL, draw.randint(0, 2)))
+        markup = f"<{(tag := draw.choice(('div', 'div', 'div', 'section')))} class='{names}'>{markup}</{tag}>"
+    return markup
+
+
+def part(place: str, draw: random.Random) -> str:
+    """A part that belongs to no article, told by its element, its classes or its words."""
+    _, names, sayings, bodies = draw.choice([p for p in PARTS if p[0] in (place, "both")])
+    names = names.split()
+    body, told = draw.choice(bodies), draw.random()
+    # Where neither element nor class tells, the words do.
+    if told > 0.75:
+        body = draw.choice([b for b in bodies if "{c}" in b] or bodies)
+    saying = draw.choice(sayings)
+    body = filled(body.replace("{c}", saying + draw.choice(("", "", " {w}", "."))), draw)
+    elements = ELEMENTS.get(names[0], ("div",))
+    tag = draw.choice(elements) if told < 0.25 else "div"
+    classes = draw.sample(names, draw.randint(1, 2)) if 0.15 < told < 0.75 else []
+    attribute = draw.choice(("class", "class", "class", "id", "role"))
+    named = f" {attribute}='{'-'.join([*classes, *draw.sample(NEUTRAL, draw.randint(0, 1))])}'"
+    return wrapped(f"<{tag}{named}>{body}</{tag}>", draw)
+
+
 def labelled_pages(count: int, seed: int = 11) -> list[str]:
     """``count`` pages in which the text of each block of the article starts with ``MARK``."""
     draw = random.Random(seed)
     pages = []
     for _ in range(count):
         start, end = draw.choice(WRAPPERS)
-        inside = [draw.choice(INSIDE) for _ in range(draw.randint(1, 9))]
-        heading = draw.choice(("<h1>{w} {w} {w}</h1>", "<h1>{s}</h1>", ""))
-        article = filled(heading + "".join(inside), draw)
+        heading = draw.choice(("<h1>{w} {w} {w}</h1>", "<h1>{s}</h1>", "<header><h1>{s}</h1></header>", ""))
+        inside = [heading, *(draw.choice(INSIDE) for _ in range(draw.randint(1, 9)))]
+        if "<article" in start:
+            inside += [f"<p>{draw.choice(draw.choice(PARTS)[2])}.</p>" for _ in range(draw.choice((0, 0, 1, 2)))]
+        inside = [filled(i, draw) for i in inside]
         for tag in ("p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "figcaption", "td", "pre"):
-            article = article.replace(f"<{tag}>", f"<{tag}>{MARK}")
-        before = "".join(filled(p, draw) for p in draw.sample(BEFORE, draw.randint(0, 4)))
-        after = "".join(filled(p, draw) for p in draw.sample(AFTER, draw.randint(0, 4)))
-        pages.append(f"<html><head><title>{word(draw)}</title></head><body>{before}{start}{article}{end}{after}</body></html>")
+            inside = [i.replace(f"<{tag}>", f"<{tag}>{MARK}") for i in inside]
+        # Some parts stand in the middle of the article, or at its end.
+        for _ in range(draw.choice((0, 0, 1, 2))):
+            inside.insert(draw.randint(1, len(inside)), part("both", draw))
+        if draw.random() < 0.15:
+            inside.append(part("after", draw))
+        before = "".join(part("before", draw) for _ in range(draw.randint(0, 4)))
+        after = "".join(part("after", draw) for _ in range(draw.randint(0, 4)))
+        body = wrapped(before + wrapped(start + "".join(inside) + end, draw) + after, draw)
+        pages.append(f"<html><head><title>{word(draw)}</title></head><body>{body}</body></html>")
     return pages
