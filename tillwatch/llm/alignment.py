@@ -3,7 +3,7 @@
 Both tokenizers cut the same bytes, so their tokens are compared by where they end.
 A task works on blocks of documents held as Arrow columns: token lists are flattened
 next to the number of their document, running sums of token lengths give the ends,
-and a hash join on (document, end) finds where both tokenizers cut. Pairs of
+and a hash join on the ends finds where both tokenizers cut a document. Pairs of
 overlapping tokens are counted per document and per block with grouped aggregates.
 Spark adds the counts of all blocks and hands each block the totals of its own pairs,
 so nobody holds the pairs of the whole corpus.
@@ -14,7 +14,10 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
+from array import array
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +30,12 @@ from tillwatch.llm.bpe import byte_symbols
 from tillwatch.sources.workspace import Workspace
 
 #: Bytes of text that a task aligns at a time; a longer document is a block of its own.
-BLOCK_BYTES = 4 << 20
-#: Bytes of text that go to a tokenizer at a time.
-CALL_BYTES = 1 << 18
+BLOCK_BYTES = 1 << 20
+#: Characters of text that go to a tokenizer at a time, and of the stretches whose tokens a task remembers.
+CALL_SIZE, KNOWN_SIZE = 1 << 18, 8 << 20
+
+#: A single space between two words. No token of either tokenizer reaches across its left side.
+GAP = re.compile("(?<=[^\\s\u180e]) (?=[^\\s\u180e])")
 
 PAIR = pa.struct([("a", pa.int32()), ("b", pa.int32()), ("n", pa.int64())])
 ALIGNED = pa.schema(
@@ -65,6 +71,7 @@ class Aligner:
 
         self.a, self.b = Tokenizer.from_str(tokenizer), SentencePieceProcessor(model_proto=model)
         self.a.encode_special_tokens = True
+        self.known_a, self.known_b, self.size = {}, {}, 0
         byte = {s: b for b, s in enumerate(byte_symbols())}
         special = {t["content"] for t in json.loads(tokenizer)["added_tokens"]}
         vocab = self.a.get_vocab()
@@ -72,19 +79,28 @@ class Aligner:
         for token, i in vocab.items():
             tokens[i] = token.encode() if token in special else bytes(byte[c] for c in token)
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
+        # Texts can be cut before a space only if no piece holds one after another character.
+        self.apart = not any(re.search("[^▁]▁", p) for p in pieces)
         pieces = [bytes([int(p[1:-1], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
         self.bytes_a, self.bytes_b = pa.array(tokens, pa.large_binary()), pa.array(pieces, pa.large_binary())
         # Each id as it is written in a list of groups: within its side, and at the side's end.
         self.written = pa.array([f"{i}{mark}" for many, marks in ((tokens, ",|"), (pieces, ",;")) for mark in marks for i in range(len(many))], pa.large_string())
 
     def encode(self, texts: list[str]) -> tuple[pa.Array, pa.Array]:
-        """The ids of each text by A, which gets the leading space from us, and by B, which adds it."""
-        ids_a, ids_b = [], []
-        for start, end in cut_blocks(np.array([len(t) for t in texts]), CALL_BYTES):
-            part = texts[start:end]
-            ids_a += [np.array(e.ids, np.int32) for e in self.a.encode_batch_fast([" " + t if t else "" for t in part], add_special_tokens=False)]
-            ids_b += [np.array(i, np.int32) for i in self.b.encode(part, num_threads=1)]
-        return pa.array(ids_a, pa.large_list(pa.int32())), pa.array(ids_b, pa.large_list(pa.int32()))
+        """The ids of each text by A, which gets the leading space from us, and by B, which adds it.
+
+        Texts are cut before single spaces, and each distinct stretch is encoded once.
+        """
+        cut = [GAP.split(t) if t else [] for t in texts] if self.apart else [[t] if t else [] for t in texts]
+        if self.size > KNOWN_SIZE:
+            self.known_a, self.known_b, self.size = {}, {}, 0
+        new = [p for p in dict.fromkeys(chain.from_iterable(cut)) if p not in self.known_a]
+        for start, end in cut_blocks(np.array([len(p) for p in new]), CALL_SIZE):
+            part = new[start:end]
+            for p, a, b in zip(part, self.a.encode_batch_fast([" " + p for p in part], add_special_tokens=False), self.b.encode(part, num_threads=1)):
+                self.known_a[p], self.known_b[p] = array("i", a.ids).tobytes(), array("i", b).tobytes()
+        self.size += sum(map(len, new))
+        return lists(cut, self.known_a), lists(cut, self.known_b)
 
     def align(self, doc_ids: pa.Array, texts: list[str], block: int) -> pa.RecordBatch:
         """One row per text, with its links as numbers of the block's pairs, which the first row holds."""
@@ -93,12 +109,9 @@ class Aligner:
         same = spells(ids_a, self.bytes_a, texts) & spells(ids_b, self.bytes_b, texts)
         a, b = Side(ids_a, self.bytes_a, same), Side(ids_b, self.bytes_b, same)
 
-        # Where both cut, as (document, end), and from there as places in the block's bytes.
-        cuts = a.ends().join(b.ends(), ["doc", "end"], join_type="inner", use_threads=False)
-        cut_doc = cuts["doc"].to_numpy()
-        starts = np.zeros(n, np.int64)
-        starts[a.doc[::-1]] = (a.end - a.length)[::-1]
-        cut = np.sort(starts[cut_doc] + cuts["end"].to_numpy())
+        # Where both cut. Both sides spell the same bytes, so an end in the block stands for a document and an end in it.
+        cuts = pa.table({"end": a.end, "doc": a.doc}).join(pa.table({"end": b.end}), "end", join_type="inner", use_threads=False)
+        cut_doc, cut = cuts["doc"].to_numpy(), np.sort(cuts["end"].to_numpy())
         group_a, group_b = np.searchsorted(cut, a.end), np.searchsorted(cut, b.end)
 
         # A's tokens meet B's from the one that holds their first byte to the one that holds their last.
@@ -148,15 +161,17 @@ class Side:
         self.length = pc.binary_length(table).to_numpy()[self.id]
         self.end = pc.cumulative_sum(pa.array(self.length, pa.int64())).to_numpy()
 
-    def ends(self) -> pa.Table:
-        """Where each token ends within its document."""
-        first = np.searchsorted(self.doc, self.doc)
-        return pa.table({"doc": self.doc, "end": self.end - (self.end - self.length)[first]})
-
     def counts(self, n: int) -> pa.Array:
         return pa.array(np.bincount(self.doc, minlength=n))
 
 
+def lists(cut: list[list[str]], known: dict[str, bytes]) -> pa.Array:
+    """The ids of each text, from those of its stretches."""
+    ids = [b"".join(map(known.__getitem__, parts)) for parts in cut]
+    offsets = np.cumsum([0, *map(len, ids)]) // 4
+    return pa.LargeListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+
+
 def joined(values: pa.Array) -> tuple[memoryview, np.ndarray]:
     """The bytes of all ``values`` in a row, and where each begins, with the end of the last."""
     _, offsets, data = values.buffers()
