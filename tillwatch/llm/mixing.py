@@ -98,15 +98,16 @@ def mix(
     of ``docs``. Null and empty texts have size 0 and give nothing; null is a
     source of its own; rows that repeat a doc_id count as separate documents; an
     empty table gives an empty result. The draw depends on ``seed``, ids and
-    sizes alone, so a rerun gives the same mix.
+    texts alone, so a rerun gives the same mix. Texts help to spread rows that
+    lack an id or share one over the groups.
     """
     work = Workspace(docs.sparkSession, "mixing")
-    sized = work.keep(docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), word_count(F.col("text")).alias("size")), "sizes")
+    sized = work.keep(docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), word_count(F.col("text")).alias("size"), F.xxhash64("text").alias("mark")), "sizes")
     targets = work.keep(source_targets(sized, weights, share, most), "targets")
     sized, side = sized.alias("d"), targets.alias("t")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     rated = sized.join(side, F.col("d.source").eqNullSafe(F.col("t.source"))).select(
-        "doc_id", "size", "d.source", "source_size", "target", "members", F.floor(rate).cast("int").alias("whole"), (rate - F.floor(rate)).alias("part")
+        "doc_id", "size", "mark", "d.source", "source_size", "target", "members", F.floor(rate).cast("int").alias("whole"), (rate - F.floor(rate)).alias("part")
     )
     fractional = (F.col("part") > 0) & (F.col("size") > 0)
     ready = rated.where(~fractional).select("doc_id", "source", "size", "source_size", "target", F.col("whole").alias("copies"))
@@ -118,9 +119,9 @@ def mix(
         draw = f"(shiftrightunsigned(xxhash64({seed}, {depth}, s.doc_id, s.size, x.doc_id, x.size), 11) / 9007199254740992D)"
         folded = work.keep(
             level.withColumn("members", F.ceil(F.col("members") / GROUP))
-            .groupBy(*source, "members", F.pmod(F.xxhash64(F.lit(seed + depth), "doc_id"), "members").alias("group"))
+            .groupBy(*source, "members", F.pmod(F.xxhash64(F.lit(seed + depth), "doc_id", "mark"), "members").alias("group"))
             .agg(F.sort_array(F.collect_list(F.struct("size", "doc_id", "words")), asc=False).alias("items"))
-            .select(*source, "members", F.expr(f"aggregate(items, {_START}, {_STEP.format(draw=draw)})").alias("fold")),
+            .select(*source, "members", F.col("group").alias("mark"), F.expr(f"aggregate(items, {_START}, {_STEP.format(draw=draw)})").alias("fold")),
             f"level_{depth}",
         )
         parts.append(
@@ -128,7 +129,7 @@ def mix(
                 "d.doc_id", "source", "d.size", "source_size", "target", (F.col("whole") + F.col("d.copies")).alias("copies")
             )
         )
-        level = folded.select("fold.doc_id", "fold.size", *source, "members", "fold.words")
+        level = folded.select("fold.doc_id", "fold.size", "mark", *source, "members", "fold.words")
         depth, largest = depth + 1, -(-largest // GROUP)
         if largest <= 1:
             break

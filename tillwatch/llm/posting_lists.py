@@ -1,10 +1,10 @@
 """Approximate nearest neighbours by inner product over balanced posting lists.
 
 Vectors are cut into lists of equal size around centroids. A vector near a border
-goes to several lists, so a search needs few of them. The centroids fit in memory
+goes to several lists, so a search needs fewer of them. The centroids fit in memory
 and are linked to their neighbours; walking this graph finds the lists closest to
 a vector. A search reads those whose distance is within a ratio of the closest
-one. The largest inner product is the smallest distance once every vector gets one
+one; sampled vectors tell which ratio finds enough of the true neighbours. The largest inner product is the smallest distance once every vector gets one
 more coordinate that makes all lengths equal.
 """
 
@@ -19,12 +19,14 @@ from tillwatch.sources.workspace import Workspace
 
 #: Vectors the centroids are fitted to, at most, and those of them around each centroid.
 SAMPLE, LEAF = 20_000, 64
-#: Links of each centroid in the graph, and centroids kept in view while walking it.
-LINKS, BEAM = 24, 128
+#: Links of each centroid in the graph, and centroids kept in view, at least, while walking it.
+LINKS, BEAM = 24, 32
 #: A vector goes to lists within this ratio of its closest centroid's distance, at most so many.
-BORDER, COPIES = 1.3, 8
-#: A search reads the lists within this ratio.
-REACH = 1.5
+BORDER, COPIES = 1.01, 4
+#: Share of the nearest sampled vectors that the searches of so many others must find.
+AIM, TRIED = 0.88, 256
+#: Lists that every search reads, however far.
+FEWEST = 8
 #: Vectors or queries of a list that one task holds.
 BLOCK = 4096
 
@@ -65,10 +67,10 @@ class CentroidGraph:
             return (vectors**2).sum(1)[:, None] - 2 * vectors @ c.T + (c**2).sum(1)
         return ((self.centroids[columns] - vectors[:, None]) ** 2).sum(2)
 
-    def nearest(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The closest centroids found for each vector, nearest first, with squared distances."""
+    def nearest(self, vectors: np.ndarray, width: int = BEAM) -> tuple[np.ndarray, np.ndarray]:
+        """The ``width`` closest centroids found for each vector, nearest first, with squared distances."""
         count, rows = len(self.centroids), np.arange(len(vectors))
-        width = min(BEAM, count)
+        width = min(max(width, BEAM), count)
         view = np.repeat(self.entries[None, :], len(vectors), 0)
         distance = self.between(vectors, self.entries[None, :])
         seen = np.zeros((len(vectors), count), bool)
@@ -95,6 +97,35 @@ class CentroidGraph:
             expanded = np.c_[expanded, np.zeros(further.shape, bool)]
 
 
+def bordering(distance: np.ndarray) -> np.ndarray:
+    """Which lists a vector goes to, given squared distances to its nearest centroids."""
+    near = distance <= distance[:, :1] * BORDER**2 + 1e-12
+    near[:, COPIES:] = False
+    return near
+
+
+def search_reach(points: np.ndarray, lifted: np.ndarray, graph: CentroidGraph, k: int) -> tuple[float, int]:
+    """The distance ratio up to which lists must be read, and how many these are at most.
+
+    Some of the ``points`` search the others: for each true neighbour, the closest list
+    that holds it tells how far the search had to go.
+    """
+    some = points[:TRIED]
+    nearness = some @ points.T
+    nearness[np.arange(len(some)), np.arange(len(some))] = -np.inf
+    wanted = np.argsort(-nearness, 1, kind="stable")[:, : min(k, len(points) - 1)]
+    if not wanted.size:
+        return 1.0, 1
+    distance = np.sqrt(np.maximum(0, graph.between(np.c_[some, np.zeros(len(some))], np.arange(len(graph.centroids))[None, :])))
+    ratio = distance / np.maximum(distance.min(1, keepdims=True), 1e-12)
+    found, which = np.unique(wanted, return_inverse=True)
+    lists, away = graph.nearest(lifted[found])
+    which = which.reshape(wanted.shape)
+    needed = np.where(bordering(away)[which], ratio[np.arange(len(some))[:, None, None], lists[which]], np.inf).min(2)
+    reach = float(np.quantile(needed, AIM))
+    return reach, int((ratio <= reach).sum(1).max())
+
+
 def usable(vector: Column) -> Column:
     """Whether a vector is neither null nor zero and has finite components only."""
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -135,8 +166,13 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, sample
     def lifted(own: np.ndarray) -> np.ndarray:
         return np.c_[own, np.sqrt(np.maximum(0, longest - (own**2).sum(1)))]
 
-    points = lifted(points)
-    graph = spark.sparkContext.broadcast(CentroidGraph(np.stack([points[r].mean(0) for r in halves(points, np.arange(len(points)), LEAF)])))
+    high = lifted(points)
+    centroids = CentroidGraph(np.stack([high[r].mean(0) for r in halves(high, np.arange(len(high)), LEAF)]))
+    reach, width = search_reach(points, high, centroids, k)
+    graph = spark.sparkContext.broadcast(centroids)
+
+    # A few lists hold k others even where they are small.
+    fewest = FEWEST + 4 * k // LEAF
 
     def in_lists(search: bool):
         """Deals vectors to their lists: a query to all within reach, others to few."""
@@ -146,14 +182,14 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, sample
                 for start in range(0, len(batch), 1024):
                     part = batch.iloc[start : start + 1024]
                     own = np.stack(part["vector"].to_numpy())
-                    lists, distance = graph.value.nearest(np.c_[own, np.zeros(len(own))] if search else lifted(own))
-                    near = np.isfinite(distance) & (distance <= distance[:, :1] * (REACH if search else BORDER) ** 2 + 1e-12)
-                    if not search:
-                        near[:, COPIES:] = False
+                    if search:
+                        lists, distance = graph.value.nearest(np.c_[own, np.zeros(len(own))], max(width, fewest))
+                        near = distance <= distance[:, :1] * reach**2 + 1e-12
+                        near[:, :fewest] = True
                     else:
-                        # So few lists that they might not hold k others are always read.
-                        near[:, : 2 + k // LEAF * 2] |= np.isfinite(distance[:, : 2 + k // LEAF * 2])
-                    row, column = np.nonzero(near)
+                        lists, distance = graph.value.nearest(lifted(own))
+                        near = bordering(distance)
+                    row, column = np.nonzero(near & np.isfinite(distance))
                     yield pd.DataFrame({"list": lists[row, column], "first": part["first"].to_numpy()[row], "search": search})
 
         return dealt
