@@ -31,26 +31,33 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near copies; rows without an id stay.
+    """Keep one document of each group of near copies, that with the smallest doc_id.
 
-    Rows that share an id stay or go together, and stay if any of them leads its
-    group, so every group keeps a document.
+    Rows are numbered first, so those without an id or with a shared one are told
+    apart; a group none of whose rows has an id keeps one of them.
     """
-    follows = F.bool_and(F.col("doc_id") != F.col("component_id")).alias("follows")
-    dropped = simhash.near_duplicates(docs, words=4, radius=4).groupBy("doc_id").agg(follows).where("follows")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    numbered = docs.select(F.monotonically_increasing_id().alias("number"), F.struct(*docs.columns).alias("row"))
+    rows = Workspace(spark, "near_copies").keep(numbered, "rows")
+    found = simhash.near_duplicates(rows.select(F.col("number").alias("doc_id"), "row.text"), words=4, radius=4)
+    ids = rows.select("number", F.col("row.doc_id").alias("id"))
+    groups = found.select(F.col("doc_id").alias("number"), "component_id").join(ids, "number")
+    first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "number"))
+    kept = groups.groupBy("component_id").agg(first.alias("first")).select("first.number")
+    return rows.join(kept, "number", "left_semi").select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents so that each source reaches its share of the words.
 
-    A document taken twice gives two rows. Rows that share id and source are told
-    apart by their number only.
+    A document taken twice gives two rows. Rows that share id, source and number of
+    words give the same to the mix, so it doesn't matter which of them is taken.
     """
-    number = F.row_number().over(Window.partitionBy("doc_id", "source").orderBy("doc_id")).alias("number")
-    mixed = mixing.mix(docs).select("doc_id", "source", "copies", number).where("copies > 0").alias("m")
-    rows = docs.select(F.struct("*").alias("row"), "doc_id", "source", number).alias("d")
-    same = F.col("d.doc_id").eqNullSafe(F.col("m.doc_id")) & F.col("d.source").eqNullSafe(F.col("m.source")) & (F.col("d.number") == F.col("m.number"))
+    number = F.row_number().over(Window.partitionBy("doc_id", "source", "size").orderBy("size")).alias("number")
+    mixed = mixing.mix(docs).select("doc_id", "source", "size", "copies", number).where("copies > 0").alias("m")
+    sized = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
+    rows = sized.select("row", "doc_id", "source", "size", number).alias("d")
+    same = F.col("d.doc_id").eqNullSafe(F.col("m.doc_id")) & F.col("d.source").eqNullSafe(F.col("m.source"))
+    same &= (F.col("d.size") == F.col("m.size")) & (F.col("d.number") == F.col("m.number"))
     return rows.join(mixed, same).select("row", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select("row.*")
 
 
