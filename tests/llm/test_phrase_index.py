@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from tillwatch.llm import phrase_index, query_blocks
+from tillwatch.sources.workspace import Workspace
 
 
 def words(text):
@@ -83,3 +85,15 @@ def test_empty_tables(spark):
     items = spark.createDataFrame([], "item_id long, text string")
     assert phrase_index.contamination(docs.limit(0), items).collect() == []
     assert [r.n_hit for r in phrase_index.contamination(docs, items).collect()] == [0, 0, 0]
+
+
+def test_segments_are_held_one_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(phrase_index, "SEGMENT_BYTES", 12)
+    kept = []
+    keep = Workspace.keep
+    monkeypatch.setattr(Workspace, "keep", lambda *args, **more: kept.append(keep(*args, **more)) or kept[-1])
+    docs = spark.createDataFrame(DOCS, "doc_id long, text string").coalesce(1)
+    phrase_index.contamination(docs, spark.createDataFrame(ITEMS, "item_id long, text string"))
+    files = [pq.ParquetFile(f.removeprefix("file:")).metadata for f in kept[0].inputFiles()]
+    assert max(f.num_rows for f in files) > 1
+    assert all(f.row_group(k).num_rows == 1 for f in files for k in range(f.num_row_groups))

@@ -187,7 +187,7 @@ def contamination(docs: DataFrame, items: DataFrame, width: int = 10, slack: int
     Null texts have no words. Empty tables give no rows, or documents without hits.
     """
     work = Workspace(docs.sparkSession, "phrases")
-    index = work.keep(build_index(docs), "index")
+    index = work.keep(build_index(docs), "index", large_rows=True)
     exact = find_phrases(index, items, work, width, name="exact")
     near = find_phrases(index, items, work, width, slack, "near")
     # Spans of different items may overlap: each adds what reaches beyond all before it.

@@ -177,7 +177,7 @@ def search(docs: DataFrame, items: DataFrame, k: int = 10) -> DataFrame:
     share an id are ranked apart. Empty tables give an empty result.
     """
     spark, work = docs.sparkSession, Workspace(docs.sparkSession, "ranked_search")
-    index = work.keep(build_index(docs), "index")
+    index = work.keep(build_index(docs), "index", large_rows=True)
     lengths = index.select(F.explode("n_terms").alias("n"))
     documents, length = lengths.agg(F.count_if(F.col("n") > 0), F.coalesce(F.sum("n"), F.lit(0))).first()
     found = spark.createDataFrame([], BEST_SQL)

@@ -18,10 +18,17 @@ class Workspace:
         self.spark = spark
         self.root = run_folder(spark, job)
 
-    def keep(self, df: DataFrame, name: str) -> DataFrame:
-        """Write ``df`` as table ``name`` and return it as read back."""
+    def keep(self, df: DataFrame, name: str, large_rows: bool = False) -> DataFrame:
+        """Write ``df`` as table ``name`` and return it as read back.
+
+        Rows of many megabytes are ``large_rows``: each is a row group of its own, as
+        Parquet otherwise holds a hundred of them before it looks at their size.
+        """
         path = f"{self.root}/{name}"
-        df.write.option("compression", "zstd").parquet(path)
+        writer = df.write.option("compression", "zstd")
+        if large_rows:
+            writer = writer.option("parquet.block.row.count.limit", 1)
+        writer.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def drop(self, name: str) -> None:
