@@ -59,7 +59,7 @@ def write_batch(rows: DataFrame, path: str, partition_by: str | None = None) ->
     if committed(rows.sparkSession, path):
         return
     # Only a folder this batch left half-written can exist here; replace it.
-    writer = rows.write.mode("overwrite")
+    writer = rows.write.mode("overwrite").option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
@@ -114,8 +114,12 @@ class KeyedLog:
             parts.append(snapshot.withColumn(PRESENT, F.lit(True)).withColumn(BATCH, F.lit(taken).cast("long")))
         if not parts:
             return spark.createDataFrame([], self.schema)
-        # The latest batch of a key is an aggregate, so no task holds all rows of a busy key.
         log = reduce(DataFrame.unionByName, parts)
+        batches = [n for n in committed_numbers(spark, self.path, BATCH) if n > taken and (upto is None or n <= upto)]
+        if len(batches) + (snapshot is not None) == 1:
+            # No key has been written twice, so nothing is out of date.
+            return log.filter(PRESENT).select(*[f.name for f in self.schema.fields])
+        # The latest batch of a key is an aggregate, so no task holds all rows of a busy key.
         same = [F.col(f"log.{c}").eqNullSafe(F.col(f"last.{c}")) for c in [*self.key, BATCH]]
         last = log.groupBy(*self.key).agg(F.max(BATCH).alias(BATCH))
         rows = log.filter(PRESENT).alias("log").join(last.alias("last"), reduce(lambda a, b: a & b, same), "left_semi")
