@@ -15,8 +15,8 @@ from pyspark.sql import types as T
 from tests.oracle import rows_of_spark
 from tillwatch import model
 from tillwatch.model import ReportRules
-from tillwatch.operators import reports, review
-from tillwatch.plans import context, report_jobs
+from tillwatch.operators import browse, forms, reports, review
+from tillwatch.plans import context, report_jobs, review_jobs
 from tillwatch.sources import ingest
 
 
@@ -193,3 +193,18 @@ def test_load_dataset_resolves_job_outputs(spark, data_root):
     assert ingest.load_dataset(spark, root, "instrument_log").count() == instrument_jobs.instrument_log(spark, data_dir).count()
     want = totals.filter("basis = 'Beneficiary' AND direction = 'Cash-In'").select("party_id", "date", "total_amount")
     assert rows_of_spark(ingest.load_dataset(spark, root, "beneficiary_cash_in")) == rows_of_spark(want)
+
+
+def _rows_given_to(monkeypatch, step, job, *where):
+    """The report rows that ``job`` hands to the step ``forms.<step>``."""
+    given, run = [], getattr(forms, step)
+    monkeypatch.setattr(forms, step, lambda rows, *more: given.append(rows) or run(rows, *more))
+    job(*where).count()
+    return given[0]
+
+
+def test_only_forms_that_may_be_approved_are_gathered_for_filing(spark, data_root, monkeypatch):
+    rows = _rows_given_to(monkeypatch, "assemble_forms", review_jobs.approved_filings, spark, os.path.join(data_root, "sf0.01"))
+    approved = rows.groupBy("report_id").agg(F.bool_or(F.col("status") == model.APPROVED).alias("approved"))
+    assert approved.count() > 0 and approved.filter("NOT approved").count() == 0
+    assert rows.filter("size(transaction_ids) > 0").count() == 0

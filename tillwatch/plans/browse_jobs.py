@@ -30,7 +30,7 @@ def hydrate_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
 def accounts_by_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts of every person named on a report."""
     f = context.feeds(spark, data_dir)
-    named = context.flat_reports(f).select("customer_id")
+    named = context.flat_reports(f, cited=False).select("customer_id")
     return browse.accounts_by_customers(f.account_owners, f.accounts, named)
 
 
