@@ -208,3 +208,9 @@ def test_only_forms_that_may_be_approved_are_gathered_for_filing(spark, data_roo
     approved = rows.groupBy("report_id").agg(F.bool_or(F.col("status") == model.APPROVED).alias("approved"))
     assert approved.count() > 0 and approved.filter("NOT approved").count() == 0
     assert rows.filter("size(transaction_ids) > 0").count() == 0
+
+
+def test_filings_are_compared_without_gathering_unfiled_reports(spark, data_root, monkeypatch):
+    rows = _rows_given_to(monkeypatch, "form_status", review_jobs.filing_differences, spark, os.path.join(data_root, "sf0.01"))
+    approved = rows.groupBy("report_id").agg(F.bool_or(F.col("status") == model.APPROVED).alias("approved"))
+    assert approved.count() > 0 and approved.filter("NOT approved").count() == 0
