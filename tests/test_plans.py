@@ -214,3 +214,13 @@ def test_filings_are_compared_without_gathering_unfiled_reports(spark, data_root
     rows = _rows_given_to(monkeypatch, "form_status", review_jobs.filing_differences, spark, os.path.join(data_root, "sf0.01"))
     approved = rows.groupBy("report_id").agg(F.bool_or(F.col("status") == model.APPROVED).alias("approved"))
     assert approved.count() > 0 and approved.filter("NOT approved").count() == 0
+
+
+def test_links_of_couriers_are_moved_once(spark, data_root, monkeypatch):
+    from tillwatch.plans import investigation_jobs
+    from tillwatch.sources.workspace import Workspace
+
+    plans, keep = {}, Workspace.keep
+    monkeypatch.setattr(Workspace, "keep", lambda self, df, name, *more: plans.update({name: _plan(df)}) or keep(self, df, name, *more))
+    assert investigation_jobs.courier_rank(spark, os.path.join(data_root, "sf0.001")).count() > 0
+    assert plans["turn_1"].count("InMemoryTableScan") == 2

@@ -9,6 +9,7 @@ extrapolated from the two before it, which takes a third of the turns of plain r
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,11 +44,19 @@ def courier_rank(links: DataFrame, work: Workspace, follow: float = 0.85) -> Dat
     conductors, accounts = links.select(F.count_distinct("conductor_id"), F.count_distinct("account_id")).first()
     jump = (1 - follow) / max(conductors + accounts, 1)
 
+    def dealt(side: str, other: str) -> DataFrame:
+        # Every turn joins the links on both sides. They are moved once for each, and
+        # then only scores and partial sums travel.
+        parts = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return links.select(side, other, f"of_{side}").repartition(parts, side).persist(StorageLevel.DISK_ONLY)
+
+    by_conductor, by_account = dealt("conductor_id", "account_id"), dealt("account_id", "conductor_id")
+
     def to_accounts(scores: DataFrame) -> DataFrame:
-        return links.join(scores, "conductor_id").groupBy("account_id").agg(F.sum(F.col("of_conductor_id") * F.col("score")).alias("flow"))
+        return by_conductor.join(scores.select("conductor_id", "score"), "conductor_id").groupBy("account_id").agg(F.sum(F.col("of_conductor_id") * F.col("score")).alias("flow"))
 
     def to_conductors(flows: DataFrame) -> DataFrame:
-        return links.join(flows, "account_id").groupBy("conductor_id").agg(F.sum(F.col("of_account_id") * F.col("flow")).alias("back"))
+        return by_account.join(flows, "account_id").groupBy("conductor_id").agg(F.sum(F.col("of_account_id") * F.col("flow")).alias("back"))
 
     base = links.groupBy("conductor_id").agg((jump + follow * jump * F.sum("of_account_id")).alias("base"))
     scores = work.keep(base.select("conductor_id", "base", F.col("base").alias("score"), F.lit(0.0).alias("before")), "turn_0")
@@ -67,4 +76,6 @@ def courier_rank(links: DataFrame, work: Workspace, follow: float = 0.85) -> Dat
         weight = 1 / (1 - spread**2 / (2 if turn == 1 else 4 / weight))
     reached = to_accounts(scores).select(F.lit("account").alias("node_type"), F.col("account_id").alias("node_id"), (jump + follow * F.col("flow")).alias("score"))
     nodes = work.keep(scores.select(F.lit("conductor").alias("node_type"), F.col("conductor_id").alias("node_id"), "score").union(reached), "nodes")
+    by_conductor.unpersist()
+    by_account.unpersist()
     return nodes.select("node_type", "node_id", (F.col("score") / nodes.select(F.sum("score")).scalar()).alias("score"))
