@@ -224,3 +224,9 @@ def test_links_of_couriers_are_moved_once(spark, data_root, monkeypatch):
     monkeypatch.setattr(Workspace, "keep", lambda self, df, name, *more: plans.update({name: _plan(df)}) or keep(self, df, name, *more))
     assert investigation_jobs.courier_rank(spark, os.path.join(data_root, "sf0.001")).count() > 0
     assert plans["turn_1"].count("InMemoryTableScan") == 2
+
+
+def test_whole_rows_are_compared_for_repeated_ids_only(spark, feeds):
+    plan = _plan(browse.resent_transactions(feeds.raw_transactions))
+    whole = [m.start() for m in re.finditer(r"HashAggregate\(keys=\[transaction_id#\d+, account_id", plan)]
+    assert whole and max(whole) < plan.index("LeftSemi")

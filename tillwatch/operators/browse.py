@@ -94,13 +94,16 @@ def resent_transactions(raw: DataFrame) -> DataFrame:
     """Ids delivered more than once: ``copies`` rows, ``versions`` distinct rows.
 
     Rows compare on all columns exactly as delivered, nulls equal to each other.
-    Both steps aggregate with map-side combining.
+    Few ids repeat, so ids alone are counted first, and whole rows are held and
+    compared for repeated ids only.
     """
-    versions = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("n"))
+    repeated = raw.groupBy(F.col("transaction_id").alias("repeated_id")).count().filter("count >= 2")
+    resent = raw.join(repeated, F.col("transaction_id").eqNullSafe(F.col("repeated_id")), "left_semi")
+    versions = resent.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("n"))
     per_id = versions.groupBy("transaction_id").agg(
         F.sum("n").cast("long").alias("copies"), F.count(F.lit(1)).alias("versions")
     )
-    return per_id.filter(F.col("copies") >= 2)
+    return per_id
 
 
 def customer_compliance_profile(
