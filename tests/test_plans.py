@@ -42,6 +42,12 @@ def test_report_plan_scans_the_feed_once_with_pushed_filters(feeds):
     assert "transactions.parquet" not in _plan(context.parties(feeds))
 
 
+def test_counting_conductors_once_scans_the_feed_once(feeds):
+    rules = ReportRules(conductor_once=True)
+    plan = _plan(reports.evidence_rows(context.movements(feeds), feeds.account_owners, feeds.exemptions, rules))
+    assert len(re.findall(r"FileScan parquet[^\n]*transactions\.parquet", plan)) == 1
+
+
 def test_no_python_in_any_report_plan(feeds):
     for df in (context.parties(feeds), context.flat_reports(feeds), context.daily_totals(feeds)):
         plan = _plan(df)
