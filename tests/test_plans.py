@@ -209,6 +209,14 @@ def _rows_given_to(monkeypatch, step, job, *where):
     return given[0]
 
 
+def test_reports_without_ids_do_not_read_them(feeds, monkeypatch):
+    plans, write = {}, context.written
+    monkeypatch.setattr(context, "written", lambda df, job: plans.update({job: _plan(df)}) or write(df, job))
+    context.flat_reports(feeds, cited=False)
+    scan = re.search(r"FileScan parquet \[([^\]]*)\][^\n]*transactions\.parquet", plans["evidence"])
+    assert "amount" in scan[1] and "transaction_id" not in scan[1]
+
+
 def test_only_forms_that_may_be_approved_are_gathered_for_filing(spark, data_root, monkeypatch):
     rows = _rows_given_to(monkeypatch, "assemble_forms", review_jobs.approved_filings, spark, os.path.join(data_root, "sf0.01"))
     approved = rows.groupBy("report_id").agg(F.bool_or(F.col("status") == model.APPROVED).alias("approved"))
