@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import contextlib
+import datetime
 import io
 import os
 import re
 import tempfile
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -176,6 +178,21 @@ def test_report_plan_gathers_ids_for_triggers_only(feeds):
     assert "transaction_id" not in _plan(reports.party_keys(evidence))
 
 
+def test_evidence_without_a_trigger_is_left_out_before_it_is_moved(spark, monkeypatch):
+    schema = "basis string, party_id string, date date, direction string, amount decimal(18,2), transaction_id string, kind string"
+    day = datetime.date(2024, 1, 4)
+    rows = [("Conductor", f"p{i}", day, "Cash-In", Decimal(9000), f"t{i}{j}", reports.BOTH) for i in range(200) for j in range(1 + (i % 4 == 0))]
+    evidence = spark.createDataFrame(rows, schema)
+    plan = _plan(reports.triggered_evidence(evidence))
+    # Below the exchange that the join on the keys needs, a broadcast already drops rows.
+    assert "LeftSemi" in plan and plan.index("Exchange hashpartitioning(basis") < plan.index("LeftSemi")
+    want = sorted(r[5] for r in rows if int(r[1][1:]) % 4 == 0)
+    for marks in (reports.MARKS, 64):
+        # With few marks, parties share one with a trigger and still stay out.
+        monkeypatch.setattr(reports, "MARKS", marks)
+        assert sorted(r.transaction_id for r in reports.triggered_evidence(evidence).collect()) == want
+
+
 def test_statistics_follow_the_exemption_rule(spark, data_root):
     path, stats = report_jobs.run_cash_reports(spark, os.path.join(data_root, "sf0.01"), ReportRules(honour_expiry=True))
     _, plain = report_jobs.run_cash_reports(spark, os.path.join(data_root, "sf0.01"))
