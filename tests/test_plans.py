@@ -19,7 +19,7 @@ from tillwatch import model
 from tillwatch.model import ReportRules
 from tillwatch.operators import browse, forms, reports, review
 from tillwatch.plans import context, report_jobs, review_jobs
-from tillwatch.sources import ingest
+from tillwatch.sources import ingest, storage
 
 
 def _plan(df) -> str:
@@ -168,6 +168,34 @@ def test_ingestion_runs_again_into_the_same_root(spark, feeds):
     assert rows_of_spark(ingest.load_dataset(spark, root, "transactions")) == before
 
 
+def _settings_while_written(monkeypatch, spark, names, job) -> dict[str, list]:
+    """The values that the settings ``names`` have whenever ``job`` writes a table, by the table's name."""
+    seen, place = {}, ingest.next_version
+    monkeypatch.setattr(ingest, "next_version", lambda s, path: seen.update({path.split("/tillwatch/")[-1].split("/")[0]: [spark.conf.get(n, None) for n in names]}) or place(s, path))
+    job()
+    return seen
+
+
+def test_tables_are_derived_in_small_tasks(spark, data_root, monkeypatch):
+    names = list(storage.SMALL_TASKS)
+    seen = _settings_while_written(monkeypatch, spark, names, lambda: review_jobs.reviewed_reports(spark, os.path.join(data_root, "sf0.001")))
+    assert {"evidence", "triggers", "report_groups", "reports", "reviewed_reports"} <= set(seen)
+    assert all(values == list(storage.SMALL_TASKS.values()) for values in seen.values())
+    assert [spark.conf.get(name, None) for name in names] == [None] * len(names)
+
+
+def test_settings_of_the_session_are_kept(spark):
+    given, other = list(storage.SMALL_TASKS)[:2]
+    spark.conf.set(given, "5m")
+    try:
+        with pytest.raises(ValueError), storage.defaults(spark, storage.SMALL_TASKS):
+            assert (spark.conf.get(given), spark.conf.get(other)) == ("5m", storage.SMALL_TASKS[other])
+            raise ValueError("a job that fails")
+        assert (spark.conf.get(given), spark.conf.get(other, None)) == ("5m", None)
+    finally:
+        spark.conf.unset(given)
+
+
 def test_report_plan_gathers_ids_for_triggers_only(feeds):
     evidence = context.written_evidence(feeds)
     plan = _plan(reports.triggered_groups(evidence))

@@ -10,7 +10,7 @@ from tillwatch.operators import cash, couriers
 from tillwatch.plans import context
 from tillwatch.sources.feeds import Feeds
 from tillwatch.sources.ingest import DAILY_TOTALS, read_written, write_table
-from tillwatch.sources.storage import run_folder
+from tillwatch.sources.storage import SMALL_TASKS, defaults, run_folder
 from tillwatch.sources.workspace import Workspace
 
 
@@ -39,7 +39,8 @@ def attribute_to_owners(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_daily_totals(f: Feeds, folder: str) -> str:
     """Writes the daily totals under ``folder``, partitioned by basis and direction; returns the table's path."""
     path = f"{folder}/daily_totals"
-    write_table(context.daily_totals(f), path, ["basis", "direction"])
+    with defaults(f.spark, SMALL_TASKS):
+        write_table(context.daily_totals(f), path, ["basis", "direction"])
     return path
 
 

reviewed_reports: derive tables in tasks of 16 MB

Symptom: Sums per party and day, sorts for joins and the gathering of transaction ids spill to disk on large feeds.
Evidence: On 60 times the sf0.1 tables, 8 tasks sharing 3 GB, Spark's event log shows 2,562 MB spilled. Shuffled and scanned tables are dealt out in tasks of up to 62 MB, whose rows unpack to several times that; nearly every party-day is a row of its own, so summing early saves no memory.
Fix: While the cash, report and review jobs write their tables, a task gets 16 MB, by Spark settings that end with the write. A value the session already has is kept. The README no longer advises shuffle partitions of 128 to 256 MB.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1572 -> 1583 s, shuffle 3.95 -> 4.00 GB, spill 0.09 -> 0.00 GB, read 4.21 -> 4.40 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 570 -> 310 MB; at 6 GB of input CPU 9702 -> 9175 s, shuffle 53.62 -> 55.28 GB, spill 6.65 -> 0.36 GB, read 27.44 -> 27.71 GB, longest task 43 -> 30 s, peak JVM execution memory of a task 1812 -> 1478 MB; with hot keys, at 1 GB of input CPU 1904 -> 1712 s, shuffle 3.91 -> 3.95 GB, spill 0.32 -> 0.00 GB, read 4.30 -> 4.47 GB, longest task 30 -> 13 s, peak JVM execution memory of a task 605 -> 319 MB.

@@ -9,7 +9,7 @@ from tillwatch.model import ReportRules
 from tillwatch.operators import cash, reports
 from tillwatch.sources.feeds import Feeds, entity_directory
 from tillwatch.sources.ingest import read_written, write_table
-from tillwatch.sources.storage import run_folder
+from tillwatch.sources.storage import SMALL_TASKS, defaults, run_folder
 
 
 def feeds(spark: SparkSession, data_dir: str) -> Feeds:
@@ -35,7 +35,8 @@ def daily_totals(f: Feeds) -> DataFrame:
 def written(df: DataFrame, job: str) -> DataFrame:
     """``df`` written once to a new folder and read back, for plans that read it more than once."""
     path = run_folder(df.sparkSession, job)
-    write_table(df, path)
+    with defaults(df.sparkSession, SMALL_TASKS):
+        write_table(df, path)
     return read_written(df.sparkSession, path, df.schema)
 
 

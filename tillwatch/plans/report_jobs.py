@@ -10,7 +10,7 @@ from tillwatch.operators import forms, reports
 from tillwatch.plans import context
 from tillwatch.sources.feeds import Feeds
 from tillwatch.sources.ingest import read_written, write_json_object, write_table
-from tillwatch.sources.storage import run_folder
+from tillwatch.sources.storage import SMALL_TASKS, defaults, run_folder
 
 
 def publish_reports(f: Feeds, folder: str, rules: ReportRules = ReportRules()) -> tuple[str, str]:
@@ -23,8 +23,9 @@ def publish_reports(f: Feeds, folder: str, rules: ReportRules = ReportRules()) -
     """
     reports_path, stats_path = f"{folder}/reports", f"{folder}/stats"
     groups = context.written_groups(context.written_evidence(f, rules), rules)
-    write_table(reports.finish_reports(reports.keyed_parties(groups), f.exemptions, context.directory(f), rules), reports_path)
-    write_json_object(reports.report_stats(reports.named_parties(groups), f.exemptions, context.directory(f), rules), stats_path)
+    with defaults(f.spark, SMALL_TASKS):
+        write_table(reports.finish_reports(reports.keyed_parties(groups), f.exemptions, context.directory(f), rules), reports_path)
+        write_json_object(reports.report_stats(reports.named_parties(groups), f.exemptions, context.directory(f), rules), stats_path)
     return reports_path, stats_path
 
 

@@ -11,10 +11,34 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 
+#: How much goes to one task. Compressed rows unpack to several times their size, and a task
+#: holds them while it sums, sorts or gathers; larger ones run out of memory and go to disk.
+SMALL_TASKS = {
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+}
+
+
+@contextmanager
+def defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Gives the session ``settings`` for as long as the block runs; any it already has stay as they are."""
+    missing = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in missing:
+            spark.conf.unset(name)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder.
 
