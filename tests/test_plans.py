@@ -86,6 +86,12 @@ def test_corrections_are_idempotent(feeds):
     assert rows_of_spark(once) == rows_of_spark(twice)
 
 
+def test_corrections_start_from_written_reports(spark, data_root):
+    plan = _plan(review_jobs.apply_corrections(spark, os.path.join(data_root, "sf0.001")))
+    # The ids were gathered and the profiles joined when the reports were written.
+    assert "collect_list" not in plan and "customers.parquet" not in plan
+
+
 def test_load_dataset_names(spark):
     root = tempfile.mkdtemp(prefix="canonical-")
     with pytest.raises(KeyError):
