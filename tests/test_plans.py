@@ -190,6 +190,16 @@ def test_tables_are_derived_in_small_tasks(spark, data_root, monkeypatch):
     assert [spark.conf.get(name, None) for name in names] == [None] * len(names)
 
 
+def test_partitioned_tables_are_written_without_a_sort(spark, monkeypatch):
+    name, folder = "spark.sql.maxConcurrentOutputFileWriters", tempfile.mkdtemp(prefix="parts-")
+    rows = [(1, True), (2, None), (3, False), (4, True), (5, None), (5, None)]
+    df = spark.createDataFrame(rows, "x int, flag boolean").coalesce(1)
+    seen = _settings_while_written(monkeypatch, spark, [name], lambda: ingest.write_table(df, f"{folder}/tillwatch/t", ["flag"]))
+    assert seen == {"t": [storage.OPEN_PARTITIONS[name]]} and spark.conf.get(name, None) is None
+    got = ingest.read_written(spark, f"{folder}/tillwatch/t", df.schema)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(rows, key=str)
+
+
 def test_settings_of_the_session_are_kept(spark):
     given, other = list(storage.SMALL_TASKS)[:2]
     spark.conf.set(given, "5m")

end_of_day_run: write partitioned tables without sorting them

Symptom: Loading the transactions and writing the daily totals spill to disk on large feeds.
Evidence: On 30 times the sf0.1 tables, 8 tasks sharing 3 GB, Spark's event log shows 1,893 MB spilled, 392 of them while the transactions are written: Spark sorts all rows by the cash flag so that it writes one partition at a time.
Fix: Up to eight partitions of a table are written side by side, so rows need no sort; with more partitions Spark sorts as before. A value the session already has is kept.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2201 -> 1938 s, shuffle 5.42 -> 5.45 GB, spill 0.07 -> 0.00 GB, read 4.13 -> 4.15 GB, longest task 33 -> 23 s, peak JVM execution memory of a task 1074 -> 1074 MB; at 6 GB of input CPU 12041 -> 10284 s, shuffle 44.47 -> 47.12 GB, spill 9.20 -> 0.32 GB, read 24.66 -> 24.88 GB, longest task 103 -> 29 s, peak JVM execution memory of a task 1812 -> 747 MB; with hot keys, at 1 GB of input CPU 2298 -> 2278 s, shuffle 5.23 -> 5.27 GB, spill 0.35 -> 0.00 GB, read 4.14 -> 4.16 GB, longest task 30 -> 26 s, peak JVM execution memory of a task 1007 -> 1007 MB.

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from tillwatch import model
 from tillwatch.functions import parse_amount, parse_timestamp
 from tillwatch.sources.feeds import csv_path, read_csv_typed, read_table, typed_transactions
-from tillwatch.sources.storage import exists, latest_version, next_version
+from tillwatch.sources.storage import OPEN_PARTITIONS, defaults, exists, latest_version, next_version
 
 TRANSACTION_COLUMNS = [f.name for f in model.TRANSACTIONS.fields]
 
@@ -61,7 +61,8 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(next_version(df.sparkSession, path))
+    with defaults(df.sparkSession, OPEN_PARTITIONS if partition_by else {}):
+        writer.parquet(next_version(df.sparkSession, path))
     return int(obs.get["rows"])
 
 

@@ -25,6 +25,10 @@ SMALL_TASKS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
 }
 
+#: So many partitions of a table can be written side by side. Without this, or with more
+#: partitions, Spark sorts whole rows by partition first, which needs memory for all of them.
+OPEN_PARTITIONS = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
 
 @contextmanager
 def defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
